@@ -11,3 +11,12 @@ Layout:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions of this package that run inside Arrow batches on executors (block checksums,
+# frequent-item summaries) are shipped with the task by value, so executors need numpy and
+# pyarrow but not an installed copy of this package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

@@ -162,7 +162,7 @@ def undirected_degrees(und: DataFrame) -> DataFrame:
     return ends.groupBy("vertex").agg(F.count(F.lit(1)).cast("bigint").alias("degree"))
 
 
-def _triangle_edges(und: DataFrame) -> DataFrame:
+def triangle_closures(und: DataFrame) -> DataFrame:
     """``(u, w, common)`` per oriented edge: the third vertices of the triangles it closes first.
 
     Every triangle appears exactly once: at its edge between the two lowest-ordered vertices.
@@ -185,7 +185,7 @@ def _triangle_edges(und: DataFrame) -> DataFrame:
 
 def triangles(edges: DataFrame) -> DataFrame:
     """``(a, b, c)`` with ``a < b < c``: every triangle of the undirected simple graph once."""
-    t = _triangle_edges(undirected_simple(edges))
+    t = triangle_closures(undirected_simple(edges))
     listed = t.select("u", "w", F.explode("common").alias("x"))
     tri = listed.select(F.array_sort(F.array("u", "w", "x")).alias("t"))
     return tri.select(F.col("t")[0].alias("a"), F.col("t")[1].alias("b"), F.col("t")[2].alias("c"))
@@ -193,7 +193,7 @@ def triangles(edges: DataFrame) -> DataFrame:
 
 def triangles_per_vertex(edges: DataFrame) -> DataFrame:
     """``(vertex, n_triangles)`` for every vertex, zero counts kept."""
-    t = _triangle_edges(undirected_simple(edges))
+    t = triangle_closures(undirected_simple(edges))
     n = F.size("common").cast("bigint")
     credits = (
         t.select(F.col("u").alias("vertex"), n.alias("c"))
@@ -207,7 +207,7 @@ def triangles_per_vertex(edges: DataFrame) -> DataFrame:
 
 def triangle_count(edges: DataFrame) -> DataFrame:
     """One row ``n_triangles`` of the undirected simple graph."""
-    t = _triangle_edges(undirected_simple(edges))
+    t = triangle_closures(undirected_simple(edges))
     return t.agg(F.coalesce(F.sum(F.size("common")), F.lit(0)).cast("bigint").alias("n_triangles"))
 
 
