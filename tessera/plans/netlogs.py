@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import netlogs as ops
 from tessera.session import new_output_dir
-from tessera.sources import sinks
+from tessera.sources import readers, sinks
 from tessera.sources.tables import load
 
 
@@ -43,10 +43,7 @@ def firewall_log(spark: SparkSession, data_dir: str) -> DataFrame:
     log = ops.firewall_log(_trace(spark, data_dir), _verdicts(spark, data_dir))
     detail_dir = new_output_dir(spark, "firewall-log")
     sinks.write_detail_and_summary(log, "src", detail_dir, new_output_dir(spark, "blocked-by-endpoint"), LOG_COLUMNS)
-    back = sinks.read_lines(spark, detail_dir).select(F.split("line", "\t", -1).alias("f"))
-    return back.select(
-        F.get("f", 0).alias("time_of_day"), F.get("f", 1).cast("bigint").alias("conn_id"),
-        F.get("f", 2).alias("src"), F.get("f", 3).alias("dst"), F.get("f", 4).alias("action"))
+    return readers.read_delimited(spark, detail_dir, readers.LOG_SCHEMA)
 
 
 def firewall_log_rows(spark: SparkSession, data_dir: str) -> DataFrame:

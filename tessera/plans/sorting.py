@@ -61,12 +61,12 @@ _BUCKET = "({})".format(" + ".join(
     "CASE WHEN sort_key > '{}' THEN 1 ELSE 0 END".format(b.replace("'", "''")) for b in keyspace_bounds(N_RANGES)))
 
 TOTAL_ORDER_SORT_SQL = """
-SELECT row_number() OVER (ORDER BY sort_key, payload)::BIGINT AS pos, sort_key, payload FROM sort_records
+SELECT row_number() OVER (ORDER BY sort_key, payload NULLS FIRST)::BIGINT AS pos, sort_key, payload FROM sort_records
 """
 
 KEYSPACE_BUCKET_SORT_SQL = f"""
 SELECT {_BUCKET}::INTEGER AS bucket,
-       row_number() OVER (PARTITION BY {_BUCKET} ORDER BY sort_key, payload)::BIGINT AS pos, sort_key, payload
+       row_number() OVER (PARTITION BY {_BUCKET} ORDER BY sort_key, payload NULLS FIRST)::BIGINT AS pos, sort_key, payload
 FROM sort_records
 """
 
