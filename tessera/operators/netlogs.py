@@ -32,17 +32,29 @@ def top_tcp_fanout(trace: DataFrame, k: int = 10) -> DataFrame:
     return top_k(tcp_fanout(trace), [F.desc("n_dests"), F.asc("src_host")], k).select("pos", "src_host", "n_dests")
 
 
-def approx_tcp_fanout(trace: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """``(src_host, n_dests_est)`` from HyperLogLog++ sketches of fixed size per source host.
+# Hosts whose sketch estimate is at most this many destinations are recounted exactly.
+EXACT_FANOUT_LIMIT = 512
 
-    No (source, destination) pair is deduplicated: each task folds its rows into one sketch per
-    host, and sketches merge after the shuffle. At ``rsd=0.02`` a sketch holds 4096 registers,
-    and an estimate is within 10% of the exact count with a margin of five standard errors.
+
+def approx_tcp_fanout(trace: DataFrame, rsd: float = 0.02, exact_limit: int = EXACT_FANOUT_LIMIT) -> DataFrame:
+    """``(src_host, n_dests_est)`` from fixed-size HyperLogLog++ sketches, small hosts exact.
+
+    Every host is first sketched (4096 registers at ``rsd=0.02``): no (source, destination)
+    pair of a large host is ever deduplicated. Spark's sketch has no sparse mode, so for a host
+    with a handful of destinations one register collision is already a large relative error;
+    hosts estimated at ``exact_limit`` or fewer destinations are therefore recounted exactly,
+    each such group holding at most that many distinct values. Above it, an error of 10% is
+    more than five standard errors of the sketch.
     """
     tcp = trace.where(F.col("proto") == "tcp").select(
         cut_last_part(F.col("src")).alias("src_host"), cut_last_part(F.col("dst")).alias("dst_host"))
     tcp = tcp.where(F.col("src_host").isNotNull())
-    return tcp.groupBy("src_host").agg(F.approx_count_distinct("dst_host", rsd).cast("double").alias("n_dests_est"))
+    est = tcp.groupBy("src_host").agg(F.approx_count_distinct("dst_host", rsd).alias("est"))
+    small = est.where(F.col("est") <= exact_limit).select("src_host")
+    exact = (tcp.join(small, "src_host", "left_semi").groupBy("src_host")
+             .agg(F.count_distinct("dst_host").alias("exact")))
+    out = est.join(exact, "src_host", "left")
+    return out.select("src_host", F.coalesce("exact", "est").cast("double").alias("n_dests_est"))
 
 
 def blocked_verdicts(verdicts: DataFrame, actions: tuple[str, ...] = ("Blocked",)) -> DataFrame:
