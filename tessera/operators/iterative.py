@@ -7,24 +7,39 @@ recomputing earlier iterations. The per-iteration convergence test is a one-row
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.graph import distinct_edges, vertices
 from tessera.session import shared_dir
 
+log = logging.getLogger(__name__)
+
 
 def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-5, max_iter: int = 200) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-5, max_iter: int = 500,
+             block: int = 5) -> DataFrame:
     """``(vertex, rank)``: stationary random-surfer ranks of the distinct non-loop edges.
 
     Dangling vertices (no out-edge) spread their rank evenly over all vertices; ranks sum to 1.
-    Iterates until no rank changes by more than ``tol`` relative. The weighted edges and the
-    ranks are hash-partitioned on the same key with the same partition count, so the per-
-    iteration join does not shuffle the edges again.
+
+    With ``M`` the column-normalised citation matrix, the ranks satisfy ``r = c + d*M*r`` where
+    the scalar ``c`` collects the teleport and dangling mass. So ``r`` is proportional to the
+    solution of ``x = 1 + d*M*x``, and normalising ``x`` to sum 1 gives the ranks exactly. The
+    series for ``x`` needs no dangling sum per iteration, and on a citation graph, which is
+    nearly acyclic, it stops changing after about as many iterations as the longest citation
+    chain rather than the ``log(tol)/log(d)`` iterations of the plain power method.
+
+    The error shrinks by about ``d`` per iteration, so once no ``x`` changes by more than ``tol``
+    (relative) between two iterations, the remaining error is below ``tol * d / (1 - d)``. The
+    weighted edges and ``x`` are hash-partitioned on the same key with the same partition
+    count, so the per-iteration join does not shuffle the edges again. ``block`` iterations run
+    as one Spark job; ``x`` is checkpointed and tested after each block.
     """
     spark = edges.sparkSession
     shared_dir(spark)
@@ -32,40 +47,34 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-5, max_ite
     e = distinct_edges(edges)
     out = e.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
     weighted = (
-        e.join(out, "src").select("src", "dst", (F.lit(1.0) / F.col("out")).alias("w"))
+        e.join(out, "src").select("src", "dst", (F.lit(damping) / F.col("out")).alias("w"))
         .repartition(parts, "src").checkpoint(eager=True)
     )
     v = e.select(F.explode(F.array("src", "dst")).alias("vertex")).distinct()
-    n = v.count()
-    if n == 0:
-        return v.select("vertex", F.lit(None).cast("double").alias("rank"))
-    ranks = (
-        v.join(out.withColumnRenamed("src", "vertex"), "vertex", "left")
-        .select("vertex", F.coalesce("out", F.lit(0)).alias("out"), F.lit(1.0 / n).alias("rank"))
-        .repartition(parts, "vertex").checkpoint(eager=True)
-    )
-    dangling = ranks.where(F.col("out") == 0).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
-    for _ in range(max_iter):
-        contrib = (
-            weighted.join(ranks.select(F.col("vertex").alias("src"), "rank"), "src")
-            .groupBy("dst").agg(F.sum(F.col("rank") * F.col("w")).alias("s"))
-        )
-        base = (1.0 - damping) / n + damping * dangling / n
-        new = (
-            ranks.join(contrib, ranks["vertex"] == contrib["dst"], "left")
-            .select("vertex", "out", F.col("rank").alias("old"),
-                    (F.lit(base) + F.lit(damping) * F.coalesce("s", F.lit(0.0))).alias("rank"))
-            .repartition(parts, "vertex").checkpoint(eager=True)
-        )
-        stats = new.agg(
-            F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("change"),
-            F.coalesce(F.sum(F.when(F.col("out") == 0, F.col("rank"))), F.lit(0.0)).alias("dangling"),
-        ).first()
-        ranks = new.drop("old")
-        dangling = stats["dangling"]
-        if stats["change"] < tol:
+    x = v.select("vertex", F.lit(1.0).alias("x")).repartition(parts, "vertex").checkpoint(eager=True)
+    step = 0
+    while step < max_iter:
+        for _ in range(block):
+            step += 1
+            contrib = (
+                weighted.join(x.select(F.col("vertex").alias("src"), "x"), "src")
+                .groupBy("dst").agg(F.sum(F.col("x") * F.col("w")).alias("s"))
+            )
+            x = (
+                x.join(contrib, x["vertex"] == contrib["dst"], "left")
+                .select("vertex", F.col("x").alias("old"), (F.lit(1.0) + F.coalesce("s", F.lit(0.0))).alias("x"))
+                .repartition(parts, "vertex")
+            )
+            if step % block:
+                x = x.drop("old")
+        x = x.checkpoint(eager=True)
+        change = x.agg(F.max(F.abs(F.col("x") - F.col("old")) / F.col("x"))).first()[0]
+        x = x.drop("old")
+        log.info("pagerank iteration %d: largest relative change %.3g", step, change or 0.0)
+        if change is None or change < tol:
             break
-    return ranks.select("vertex", "rank")
+    total = x.agg(F.sum("x")).first()[0]
+    return x.select("vertex", (F.col("x") / F.lit(total or 1.0)).alias("rank"))
 
 
 def _large_star(e: DataFrame) -> DataFrame:
