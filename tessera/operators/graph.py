@@ -192,15 +192,19 @@ def triangles(edges: DataFrame) -> DataFrame:
 
 
 def triangles_per_vertex(edges: DataFrame) -> DataFrame:
-    """``(vertex, n_triangles)`` for every vertex, zero counts kept."""
+    """``(vertex, n_triangles)`` for every vertex, zero counts kept.
+
+    Each closing edge credits its two endpoints with the number of triangles it closes and each
+    third vertex with one; a single generator emits all credits, so the closure table is
+    computed once.
+    """
     t = triangle_closures(undirected_simple(edges))
     n = F.size("common").cast("bigint")
-    credits = (
-        t.select(F.col("u").alias("vertex"), n.alias("c"))
-        .unionByName(t.select(F.col("w").alias("vertex"), n.alias("c")))
-        .unionByName(t.select(F.explode("common").alias("vertex"), F.lit(1).cast("bigint").alias("c")))
+    credits = F.concat(
+        F.array(F.struct(F.col("u").alias("vertex"), n.alias("c")), F.struct(F.col("w").alias("vertex"), n.alias("c"))),
+        F.transform("common", lambda x: F.struct(x.alias("vertex"), F.lit(1).cast("bigint").alias("c"))),
     )
-    per_v = credits.groupBy("vertex").agg(F.sum("c").alias("n_triangles"))
+    per_v = t.select(F.inline(credits)).groupBy("vertex").agg(F.sum("c").alias("n_triangles"))
     return vertices(edges).join(per_v, "vertex", "left").select(
         "vertex", F.coalesce("n_triangles", F.lit(0)).cast("bigint").alias("n_triangles"))
 
