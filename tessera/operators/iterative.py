@@ -60,10 +60,10 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-5, max_ite
                 weighted.join(x.select(F.col("vertex").alias("src"), "x"), "src")
                 .groupBy("dst").agg(F.sum(F.col("x") * F.col("w")).alias("s"))
             )
+            # The left join keeps x's partitioning by vertex, so x and the edges stay co-located.
             x = (
                 x.join(contrib, x["vertex"] == contrib["dst"], "left")
                 .select("vertex", F.col("x").alias("old"), (F.lit(1.0) + F.coalesce("s", F.lit(0.0))).alias("x"))
-                .repartition(parts, "vertex")
             )
             if step % block:
                 x = x.drop("old")
