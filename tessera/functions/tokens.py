@@ -32,7 +32,8 @@ SENTENCE_SEPARATORS = r"[ \t\n]"
 
 
 def _non_empty(arr: Column) -> Column:
-    return F.filter(arr, lambda t: t != F.lit(""))
+    # array_remove runs in generated code; a filter lambda would be interpreted per element.
+    return F.array_remove(arr, "")
 
 
 def whitespace_tokens(line: Column) -> Column:

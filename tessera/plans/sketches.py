@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tessera.operators import sketches
 from tessera.operators import text as text_ops
 from tessera.plans.graph import edges
-from tessera.sources.tables import load
+from tessera.sources.tables import load, spread
 
 
 def _tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    return text_ops.tokens(load(spark, data_dir, "book_lines").select("line"), "whitespace")
+    return text_ops.tokens(spread(load(spark, data_dir, "book_lines").select("line")), "whitespace")
 
 
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,16 +16,20 @@ from pyspark.sql import functions as F
 from tessera.operators import text as ops
 from tessera.session import new_output_dir
 from tessera.sources import sinks
-from tessera.sources.tables import load
+from tessera.sources.tables import load, spread
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "book_lines")
 
 
+def _spread_lines(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
+    return spread(_lines(spark, data_dir).select(*cols))
+
+
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(word, n)`` over white-space tokens, case and punctuation kept."""
-    return ops.word_counts(_lines(spark, data_dir).select("line"), "whitespace")
+    return ops.word_counts(_spread_lines(spark, data_dir, "line"), "whitespace")
 
 
 WORD_COUNT_SQL = r"""
@@ -46,7 +50,7 @@ def write_word_count(spark: SparkSession, input_path: str, output_path: str, n_f
 
 def word_count_regex_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(word, n)`` splitting on runs of white space; a leading blank gives an empty token."""
-    return ops.word_counts(_lines(spark, data_dir).select("line"), "regex_split")
+    return ops.word_counts(_spread_lines(spark, data_dir, "line"), "regex_split")
 
 
 WORD_COUNT_REGEX_SPLIT_SQL = r"""
@@ -62,7 +66,7 @@ SELECT word, count(*)::BIGINT AS n FROM w GROUP BY word
 
 def word_count_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(pos, n, word)`` splitting on single spaces, by count descending then word."""
-    return ops.ranked_word_counts(_lines(spark, data_dir).select("line"), "single_space")
+    return ops.ranked_word_counts(_spread_lines(spark, data_dir, "line"), "single_space")
 
 
 WORD_COUNT_RANKED_SQL = r"""
@@ -79,7 +83,7 @@ SELECT row_number() OVER (ORDER BY n DESC, word ASC)::BIGINT AS pos, n, word FRO
 
 def word_count_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(pos, n, word)`` over tokens made only of ASCII letters, digits and underscores."""
-    return ops.ranked_word_counts(_lines(spark, data_dir).select("line"), "script_words")
+    return ops.ranked_word_counts(_spread_lines(spark, data_dir, "line"), "script_words")
 
 
 WORD_COUNT_FILTERED_SQL = r"""
@@ -106,7 +110,7 @@ SELECT coalesce(sum(len(regexp_extract_all(line, '[^ \t\n\r\f]+'))), 0)::BIGINT
 
 def sentence_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(line_id, sentence_no, tokens)``: cleaned, lower-cased tokens of every sentence."""
-    return ops.sentence_tokens(_lines(spark, data_dir).select("line_id", "line"))
+    return ops.sentence_tokens(_spread_lines(spark, data_dir, "line_id", "line"))
 
 
 SENTENCES_SQL = r"""
@@ -190,7 +194,7 @@ def bigram_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per book: lines, blank lines, tokens and distinct words."""
-    return ops.text_summary(_lines(spark, data_dir).select("book", "line"))
+    return ops.text_summary(_spread_lines(spark, data_dir, "book", "line"))
 
 
 TEXT_SUMMARY_SQL = r"""
