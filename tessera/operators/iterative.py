@@ -31,9 +31,9 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-5, max_ite
     With ``M`` the column-normalised citation matrix, the ranks satisfy ``r = c + d*M*r`` where
     the scalar ``c`` collects the teleport and dangling mass. So ``r`` is proportional to the
     solution of ``x = 1 + d*M*x``, and normalising ``x`` to sum 1 gives the ranks exactly. The
-    series for ``x`` needs no dangling sum per iteration, and on a citation graph, which is
-    nearly acyclic, it stops changing after about as many iterations as the longest citation
-    chain rather than the ``log(tol)/log(d)`` iterations of the plain power method.
+    series for ``x`` needs no dangling sum per iteration; on an acyclic graph it stops changing
+    after as many iterations as the longest citation chain, and cycles make it converge
+    geometrically at rate ``d``, like the plain power method.
 
     The error shrinks by about ``d`` per iteration, so once no ``x`` changes by more than ``tol``
     (relative) between two iterations, the remaining error is below ``tol * d / (1 - d)``. The
