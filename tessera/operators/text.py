@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions import tokens as tok
-from tessera.operators.ranking import with_positions
+from tessera.operators.ranking import top_k, with_positions
 
 TOKENIZERS = {
     "whitespace": tok.whitespace_tokens,
@@ -87,15 +87,16 @@ def bigram_counts(sentences: DataFrame) -> DataFrame:
     return word_pair_counts(sentences, max_gap=1, skip_equal=False)
 
 
-def rank_pairs(pair_counts: DataFrame, order: str = "number") -> DataFrame:
-    """``(pos, n, w1, w2)``: every pair by count descending, then w1, w2.
+def rank_pairs(pair_counts: DataFrame, order: str = "number", k: int | None = None) -> DataFrame:
+    """``(pos, n, w1, w2)``: every pair by count descending, then w1, w2 (the first ``k`` if given).
 
     ``order="text"`` compares the counts as decimal text, as a job that keys its second round
     on the count written as text does (so 9 ranks above 100).
     """
     count_key = F.desc("n") if order == "number" else F.desc(F.col("n").cast("string"))
-    ranked = with_positions(pair_counts, [count_key, F.asc("w1"), F.asc("w2")])
-    return ranked.select("pos", "n", "w1", "w2")
+    keys = [count_key, F.asc("w1"), F.asc("w2")]
+    ranked = top_k(pair_counts, keys, k) if k is not None else with_positions(pair_counts, keys)
+    return ranked.select(F.col("pos").cast("bigint").alias("pos"), "n", "w1", "w2")
 
 
 def text_summary(lines: DataFrame, group_col: str = "book", line_col: str = "line") -> DataFrame:

@@ -127,3 +127,18 @@ def test_checksums_from_files_in_ranges(spark, scratch_dir):
     expected = sorted(tuple(r) for r in block_checksums(table, 1000).collect())
     assert got == expected
     assert len(got) == 6 + 3
+
+
+def test_malformed_line_policies(spark):
+    src = lines(spark, ["1 2", "oops"])
+    assert [tuple(r) for r in readers.parse_edge_list(src, on_malformed="null").collect()] == [(1, 2), (None, None)]
+    with pytest.raises(Exception, match="malformed edge list line"):
+        readers.parse_edge_list(src, on_malformed="fail").collect()
+    with pytest.raises(ValueError):
+        readers.parse_edge_list(src, on_malformed="skip")
+
+
+def test_network_trace_layout(spark):
+    df = readers.parse_packet_trace(lines(spark, ["09:00:00.000001 IP 10.0.0.1.5000 > 10.0.0.2.80: tcp 0"]), layout="network")
+    assert df.columns == ["time_of_day", "ip_tag", "src", "dst", "proto"]
+    assert tuple(df.first()) == ("09:00:00.000001", "IP", "10.0.0.1.5000", "10.0.0.2.80:", "tcp")

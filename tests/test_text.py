@@ -86,3 +86,10 @@ def test_pairs_match_brute_force(spark, lines):
     expected = Counter((t[i], t[j]) for t in sents for i in range(len(t)) for j in range(i + 1, len(t)) if t[i] != t[j])
     got = {(r.w1, r.w2): r.n for r in ops.word_pair_counts(ops.sentence_tokens(df)).collect()}
     assert got == dict(expected)
+
+
+def test_pair_ranking_top_k(spark):
+    counts = spark.createDataFrame([("a", "b", 9), ("c", "d", 10), ("e", "f", 100), ("a", "c", 10)],
+                                   "w1 string, w2 string, n bigint")
+    top = [(r.pos, r.w1, r.w2) for r in ops.rank_pairs(counts, "number", k=2).orderBy("pos").collect()]
+    assert top == [(1, "e", "f"), (2, "a", "c")]
