@@ -22,6 +22,16 @@ from tessera.sources.sinks import join_fields
 SAMPLE_TARGET = 100_000
 
 
+def _with_row_id(df: DataFrame) -> DataFrame:
+    """Tag rows with an id fixed by the input splits, before any shuffle.
+
+    Appended to the range key, it lets a key (or a group of identical rows) that holds a large
+    share of the input spread over consecutive ranges instead of landing in one task; equal keys
+    may come in any order, so the global key order is unaffected.
+    """
+    return df.withColumn("_rid", F.monotonically_increasing_id())
+
+
 def sort_into_ranges(df: DataFrame, key: str, path: str, n: int = 10, cols: Sequence[str] = ()) -> None:
     """Range-partition on ``key`` from a sample of keys and write ``n`` sorted part files.
 
@@ -29,7 +39,8 @@ def sort_into_ranges(df: DataFrame, key: str, path: str, n: int = 10, cols: Sequ
     its range and writes ``key<TAB>...`` lines. Fails if ``path`` exists.
     """
     fields = [key, *cols]
-    ranged = df.repartitionByRange(n, F.col(key)).sortWithinPartitions(key)
+    order = [key, *cols, "_rid"]
+    ranged = _with_row_id(df).repartitionByRange(n, *order).sortWithinPartitions(*order)
     ranged.select(join_fields(fields, "\t").alias("value")).write.mode("errorifexists").option("lineSep", "\n").text(path)
 
 
@@ -79,13 +90,14 @@ def sort_into_buckets(df: DataFrame, key: str, bounds: Sequence[str], path: str,
                       n_partitions: int | None = None) -> None:
     """Write one folder per fixed key range (``bucket=i``), each in key order.
 
-    Rows are range-partitioned on ``(bucket, key)``, so a large bucket spreads over several
-    tasks whose files, in name order, continue the bucket's key order; the partitioned writer
-    keeps the existing sort.
+    Rows are range-partitioned on ``(bucket, key, ...)``, so a large bucket, or a hot key in it,
+    spreads over several tasks whose files, in name order, continue the bucket's key order; the
+    partitioned writer keeps the existing sort.
     """
     parts = n_partitions or max(len(bounds) + 1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    b = with_bucket(df, key, bounds)
-    ranged = b.repartitionByRange(parts, "bucket", key).sortWithinPartitions("bucket", key)
+    b = with_bucket(_with_row_id(df), key, bounds)
+    order = ["bucket", key, *cols, "_rid"]
+    ranged = b.repartitionByRange(parts, *order).sortWithinPartitions(*order)
     out = ranged.select("bucket", join_fields([key, *cols], "\t").alias("value"))
     out.write.mode("errorifexists").option("lineSep", "\n").partitionBy("bucket").text(path)
 

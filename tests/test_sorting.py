@@ -81,3 +81,21 @@ def test_head_tail_small_bucket(spark):
     got = sorted(tuple(r) for r in ops.bucket_head_tail(df, "sort_key", 10).collect())
     assert got == [(0, "head", 1, "a"), (0, "head", 2, "a"), (0, "head", 3, "b"), (0, "tail", 1, "b"),
                    (0, "tail", 2, "a"), (0, "tail", 3, "a"), (1, "head", 1, "z"), (1, "tail", 1, "z")]
+
+
+def test_hot_repeated_row_spreads_over_ranges(spark, scratch_dir):
+    # A third of the rows are one repeated record; the sort must still cut ten non-empty ranges.
+    rows = [("M" * 15, "p")] * 3000 + [(f"{i:015d}", "q") for i in range(3000)] + [(f"z{i:014d}", None) for i in range(3000)]
+    df = spark.createDataFrame(rows, "sort_key string, payload string").repartition(7)
+    out = os.path.join(scratch_dir, "hot")
+    ops.sort_into_ranges(df, "sort_key", out, 10, ["payload"])
+    files = sorted(glob.glob(os.path.join(out, "part-*")))
+    sizes = []
+    keys = []
+    for f in files:
+        with open(f, encoding="utf-8") as fh:
+            got = [line.rstrip("\n").split("\t")[0] for line in fh]
+        sizes.append(len(got))
+        keys += got
+    assert keys == sorted(keys) and len(keys) == len(rows)
+    assert max(sizes) < 2000
