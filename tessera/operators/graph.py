@@ -71,6 +71,17 @@ def vertex_degrees(edges: DataFrame) -> DataFrame:
     )
 
 
+def in_degree_histogram(edges: DataFrame) -> DataFrame:
+    """``(in_degree, n_papers)``: how many cited papers have each in-degree (non-loop edge rows).
+
+    Two aggregations, each combining partially: per cited paper, then per degree value. The
+    tail of this distribution tells how skewed joins on the cited paper will be.
+    """
+    deg = non_loop(edges).groupBy("dst").agg(F.count(F.lit(1)).alias("in_degree"))
+    return deg.groupBy(F.col("in_degree").cast("bigint").alias("in_degree")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_papers"))
+
+
 def _reversed(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
 

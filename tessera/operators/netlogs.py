@@ -62,6 +62,28 @@ def blocked_verdicts(verdicts: DataFrame, actions: tuple[str, ...] = ("Blocked",
     return verdicts.where(F.col("action").isin(list(actions)) & F.col("conn_id").isNotNull()).select("conn_id", "action")
 
 
+def connection_timeline(trace: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """``(conn_id, n_packets, first_time, last_time, src, dst, n_verdicts, action)`` per connection.
+
+    Packets are summarised per connection id (times compare as ``HH:MM:SS.ffffff`` text, so
+    late lines do not matter); verdicts are summarised per id too, the greatest action text
+    standing for ids with conflicting verdicts. Both sides are aggregated before the join, so
+    the join sees one row per connection on each side.
+    """
+    packets = trace.where(F.col("conn_id").isNotNull()).groupBy("conn_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_packets"),
+        F.min("time_of_day").alias("first_time"),
+        F.max("time_of_day").alias("last_time"),
+        F.min("src").alias("src"),
+        F.min("dst").alias("dst"),
+    )
+    decided = verdicts.where(F.col("conn_id").isNotNull()).groupBy("conn_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_verdicts"), F.max("action").alias("action"))
+    out = packets.join(decided, "conn_id", "left")
+    return out.select("conn_id", "n_packets", "first_time", "last_time", "src", "dst",
+                      F.coalesce("n_verdicts", F.lit(0)).cast("bigint").alias("n_verdicts"), "action")
+
+
 def firewall_log(trace: DataFrame, verdicts: DataFrame) -> DataFrame:
     """``(time_of_day, conn_id, src, dst, action)``: every packet of a blocked connection.
 

@@ -23,6 +23,10 @@ def adjacency_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.adjacency_lists(edges(spark, data_dir))
 
 
+def citation_in_degree_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return g.in_degree_histogram(edges(spark, data_dir))
+
+
 def vertex_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.vertex_degrees(edges(spark, data_dir))
 
@@ -94,6 +98,11 @@ ADJACENCY_LISTS_SQL = f"""
 SELECT src, list_sort(list(DISTINCT dst)) AS neighbors FROM {_E} GROUP BY src
 """
 
+CITATION_IN_DEGREE_HISTOGRAM_SQL = f"""
+SELECT in_degree, count(*)::BIGINT AS n_papers
+FROM (SELECT dst, count(*)::BIGINT AS in_degree FROM {_E} GROUP BY dst) GROUP BY in_degree
+"""
+
 VERTEX_DEGREES_SQL = f"""
 WITH e AS (SELECT src, dst FROM {_E}),
 t AS (SELECT dst AS vertex, src AS other, 1 AS i, 0 AS o FROM e

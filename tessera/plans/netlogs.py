@@ -67,6 +67,10 @@ def host_traffic_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.host_traffic_summary(_trace(spark, data_dir), _verdicts(spark, data_dir))
 
 
+def connection_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.connection_timeline(_trace(spark, data_dir), _verdicts(spark, data_dir))
+
+
 def sink_detail_and_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the blocked-packet log and its per-source counts; return the counts as read back."""
     log = firewall_log_rows(spark, data_dir)
@@ -131,3 +135,13 @@ FROM t LEFT JOIN b ON t.conn_id = b.conn_id GROUP BY src_host
 """
 
 SINK_DETAIL_AND_SUMMARY_SQL = f"SELECT src, count(*)::BIGINT AS n FROM ({FIREWALL_LOG_SQL}) GROUP BY src"
+
+CONNECTION_TIMELINE_SQL = """
+WITH p AS (SELECT conn_id, count(*)::BIGINT AS n_packets, min(time_of_day) AS first_time, max(time_of_day) AS last_time,
+                  min(src) AS src, min(dst) AS dst
+           FROM conn_trace WHERE conn_id IS NOT NULL GROUP BY conn_id),
+v AS (SELECT conn_id, count(*)::BIGINT AS n_verdicts, max(action) AS action
+      FROM verdicts WHERE conn_id IS NOT NULL GROUP BY conn_id)
+SELECT p.conn_id, n_packets, first_time, last_time, src, dst, coalesce(n_verdicts, 0)::BIGINT AS n_verdicts, action
+FROM p LEFT JOIN v ON p.conn_id = v.conn_id
+"""
