@@ -35,11 +35,12 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-5, max_ite
     after as many iterations as the longest citation chain, and cycles make it converge
     geometrically at rate ``d``, like the plain power method.
 
-    The error shrinks by about ``d`` per iteration, so once no ``x`` changes by more than ``tol``
-    (relative) between two iterations, the remaining error is below ``tol * d / (1 - d)``. The
-    weighted edges and ``x`` are hash-partitioned on the same key with the same partition
-    count, so the per-iteration join does not shuffle the edges again. ``block`` iterations run
-    as one Spark job; ``x`` is checkpointed and tested after each block.
+    ``block`` iterations run as one Spark job; ``x`` is checkpointed after each block and the
+    loop stops once no ``x`` changed by more than ``tol`` (relative) over the block. The error
+    shrinks by about ``d`` per iteration, so the remaining error is then below
+    ``tol * d / (1 - d)``. The weighted edges, the vertex list and ``x`` are hash-partitioned on
+    the same key with the same partition count, so the per-iteration joins do not shuffle the
+    edges again.
     """
     spark = edges.sparkSession
     shared_dir(spark)
@@ -50,27 +51,26 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-5, max_ite
         e.join(out, "src").select("src", "dst", (F.lit(damping) / F.col("out")).alias("w"))
         .repartition(parts, "src").checkpoint(eager=True)
     )
-    v = e.select(F.explode(F.array("src", "dst")).alias("vertex")).distinct()
-    x = v.select("vertex", F.lit(1.0).alias("x")).repartition(parts, "vertex").checkpoint(eager=True)
+    v = e.select(F.explode(F.array("src", "dst")).alias("vertex")).distinct().repartition(parts, "vertex").checkpoint(eager=True)
+    x = v.select("vertex", F.lit(1.0).alias("x"))
     step = 0
     while step < max_iter:
+        start = x
         for _ in range(block):
             step += 1
             contrib = (
                 weighted.join(x.select(F.col("vertex").alias("src"), "x"), "src")
                 .groupBy("dst").agg(F.sum(F.col("x") * F.col("w")).alias("s"))
             )
-            # The left join keeps x's partitioning by vertex, so x and the edges stay co-located.
-            x = (
-                x.join(contrib, x["vertex"] == contrib["dst"], "left")
-                .select("vertex", F.col("x").alias("old"), (F.lit(1.0) + F.coalesce("s", F.lit(0.0))).alias("x"))
-            )
-            if step % block:
-                x = x.drop("old")
+            # Each iteration refers to the previous vector once (through the contributions) and
+            # joins them onto the fixed vertex list, so the plan of a block grows linearly; the
+            # vertex list keeps x partitioned like the edges.
+            x = v.join(contrib, v["vertex"] == contrib["dst"], "left").select(
+                "vertex", (F.lit(1.0) + F.coalesce("s", F.lit(0.0))).alias("x"))
         x = x.checkpoint(eager=True)
-        change = x.agg(F.max(F.abs(F.col("x") - F.col("old")) / F.col("x"))).first()[0]
-        x = x.drop("old")
-        log.info("pagerank iteration %d: largest relative change %.3g", step, change or 0.0)
+        previous = start.select("vertex", F.col("x").alias("old"))
+        change = x.join(previous, "vertex").agg(F.max(F.abs(F.col("x") - F.col("old")) / F.col("x"))).first()[0]
+        log.info("pagerank iteration %d: largest relative change over the block %.3g", step, change or 0.0)
         if change is None or change < tol:
             break
     total = x.agg(F.sum("x")).first()[0]
