@@ -20,6 +20,20 @@ def test_bounds_rule():
     assert keyspace_bounds(10) == TEN_RANGE_BOUNDS
 
 
+# First and last key recorded in each of the ten fixed-range partitions of an earlier sort run.
+RECORDED_KEYS = [("0000PD9thXhXofi", 0), ("7UUUNZPVF1YWmug", 0), ("7UUUjuVSW6EZNNo", 1), ("9zzzuM9UptdEM4Y", 1),
+                 ("A000S8pMlqK5UTU", 2), ("FUUUFLEI2xq8hdr", 2), ("FUUUhFVlbSALGFM", 3), ("MzzzizdYnA1qDmv", 3),
+                 ("N000HCX3SKFrZAh", 4), ("UUUUJR8IU2JAmjH", 4), ("UUUVbFXCpeKiovk", 5), ("ZzzziBNJDiKkLH3", 5),
+                 ("a0007PKJ1nCU1xx", 6), ("dUUUNeh0soMo0mn", 6), ("dUUUadQSEZYFbfg", 7), ("kzzzuX1RYGuFsJK", 7),
+                 ("l000LspztGep77J", 8), ("sUUUTvIeQ2Yk0s1", 8), ("sUUUaGnThFud0be", 9), ("zzzzJXxBguTEdpM", 9)]
+
+
+def test_recorded_keys_land_in_their_recorded_buckets(spark):
+    df = spark.createDataFrame(RECORDED_KEYS, "k string, b int")
+    got = [(r.k, r.x) for r in df.select("k", bucket_of(F.col("k"), TEN_RANGE_BOUNDS).alias("x")).collect()]
+    assert got == RECORDED_KEYS
+
+
 def test_bucket_edges(spark):
     keys = [("0000PD9thXhXofi", 0), ("7UUUUUUUUUUUUUU", 0), ("7UUUjuVSW6EZNNo", 1), ("\\zzzzzzzzzzzzzx", 5),
             ("sUUUaGnThFud0be", 9), ("zzzzJXxBguTEdpM", 9), ("-short", 0), ("~tilde", 9)]
