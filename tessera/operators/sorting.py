@@ -39,8 +39,9 @@ def sort_into_ranges(df: DataFrame, key: str, path: str, n: int = 10, cols: Sequ
     its range and writes ``key<TAB>...`` lines. Fails if ``path`` exists.
     """
     fields = [key, *cols]
-    # Ranges cut on (key, row id); inside a range the key order alone suffices.
-    ranged = _with_row_id(df).repartitionByRange(n, key, "_rid").sortWithinPartitions(key)
+    # Ranges and the order inside them follow (key, other columns): rows with equal keys come
+    # out in a reproducible order even when a hot key spans several files.
+    ranged = _with_row_id(df).repartitionByRange(n, *fields, "_rid").sortWithinPartitions(*fields)
     ranged.select(join_fields(fields, "\t").alias("value")).write.mode("errorifexists").option("lineSep", "\n").text(path)
 
 
@@ -96,7 +97,7 @@ def sort_into_buckets(df: DataFrame, key: str, bounds: Sequence[str], path: str,
     """
     parts = n_partitions or max(len(bounds) + 1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     b = with_bucket(_with_row_id(df), key, bounds)
-    ranged = b.repartitionByRange(parts, "bucket", key, "_rid").sortWithinPartitions("bucket", key)
+    ranged = b.repartitionByRange(parts, "bucket", key, *cols, "_rid").sortWithinPartitions("bucket", key, *cols)
     out = ranged.select("bucket", join_fields([key, *cols], "\t").alias("value"))
     out.write.mode("errorifexists").option("lineSep", "\n").partitionBy("bucket").text(path)
 
