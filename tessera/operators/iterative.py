@@ -99,8 +99,9 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
 
     Alternates large-star and small-star steps (Kiveris et al., "Connected Components in
     MapReduce and Beyond", SoCC 2014), which needs O(log^2 n) rounds and never gathers a
-    component in one place. It stops when the edges form stars: no vertex is both a child
-    (``u``) and a parent (``v``); each child then points at its component's smallest vertex.
+    component in one place. It stops when the edges form disjoint stars: no vertex is both a
+    child (``u``) and a parent (``v``), and no child has two parents. Each child then points at
+    its component's smallest vertex.
     """
     shared_dir(edges.sparkSession)
     nl = edges.where(F.col("src") != F.col("dst"))
@@ -109,7 +110,10 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
         e = _small_star(_large_star(e)).checkpoint(eager=True)
         parents = e.select(F.col("v").alias("x")).distinct()
         children = e.select(F.col("u").alias("x"))
-        if parents.join(children, "x", "left_semi").limit(1).count() == 0:
+        chained = parents.join(children, "x", "left_semi").limit(1).count() > 0
+        # e holds distinct (child, parent) pairs, so two rows of one child are two parents.
+        shared = e.groupBy("u").count().where(F.col("count") > 1).limit(1).count() > 0
+        if not chained and not shared:
             break
     labels = e.select(F.col("u").alias("vertex"), F.col("v").alias("component"))
     v = vertices(edges)

@@ -120,7 +120,7 @@ def test_matches_brute_force(spark, pairs):
     assert sketches.approx_triangle_count(e).first().n_triangles_est == total
 
 
-@settings(max_examples=5, deadline=None)
+@settings(max_examples=25, deadline=None)
 @given(EDGES)
 def test_components_match_union_find(spark, pairs):
     parent = {}
@@ -141,6 +141,12 @@ def test_components_match_union_find(spark, pairs):
     assert got == expected
 
 
+def test_components_of_a_path_with_two_local_minima(spark):
+    got = {r.vertex: r.component for r in iterative.connected_components(
+        edges_df(spark, [(1, 5), (2, 3), (3, 4), (4, 5)])).collect()}
+    assert got == {v: 1 for v in range(1, 6)}
+
+
 def test_long_chain_components(spark):
     pairs = [(i, i + 1) for i in range(1, 60)] + [(100, 99), (99, 98)]
     got = {r.vertex: r.component for r in iterative.connected_components(edges_df(spark, pairs)).collect()}
