@@ -3,7 +3,7 @@
 Keys compare as bytes (digits, then upper case, then lower case), Spark's string order.
 Output files are written in range order, so part files read in name order are globally sorted.
 Positions are derived from the written files (file offsets plus the place inside each file),
-which needs one row per file on the driver side and never a single-partition window.
+which combines one row per written file and never needs a single-partition window over the rows.
 """
 
 from __future__ import annotations

@@ -14,11 +14,11 @@ ALPHABET = ["a", "B", "z", "9", "_", " ", " ", "\t", "\x0b", "\f", "\r", "\n", "
 LINES = st.lists(st.sampled_from(ALPHABET), max_size=18).map("".join)
 
 
-def ref_whitespace(line):
+def rule_whitespace(line):
     return re.findall(r"[^ \t\n\r\f]+", line)
 
 
-def ref_regex_split(line):
+def rule_regex_split(line):
     stripped = re.sub(r"[ \t\n\x0b\f\r]+\Z", "", line)
     if line == "":
         return [""]
@@ -27,7 +27,7 @@ def ref_regex_split(line):
     return re.split(r"[ \t\n\x0b\f\r]+", stripped)
 
 
-def ref_single_space(line):
+def rule_single_space(line):
     stripped = line.rstrip(" ")
     if line == "":
         return [""]
@@ -36,11 +36,11 @@ def ref_single_space(line):
     return stripped.split(" ")
 
 
-def ref_script_words(line):
+def rule_script_words(line):
     return [t for t in re.split(r'[ ",()*]+', line) if re.fullmatch(r"[A-Za-z0-9_]+", t)]
 
 
-def ref_sentences(line):
+def rule_sentences(line):
     out = []
     for no, piece in enumerate([p for p in re.split(r"[.?!]+", line) if p], start=1):
         cleaned = re.sub(r"[^a-z0-9 \t\n\x0b\f\r]", "", piece.lower())
@@ -50,16 +50,16 @@ def ref_sentences(line):
     return out
 
 
-REFS = {"whitespace": ref_whitespace, "regex_split": ref_regex_split, "single_space": ref_single_space,
-        "script_words": ref_script_words}
+RULES = {"whitespace": rule_whitespace, "regex_split": rule_regex_split, "single_space": rule_single_space,
+        "script_words": rule_script_words}
 
 
 @settings(max_examples=20, deadline=None)
 @given(st.lists(LINES, min_size=1, max_size=8))
-def test_tokenizers_match_reference(spark, lines):
+def test_tokenizers_match_plain_python_rules(spark, lines):
     df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "line_id bigint, line string")
-    for mode, ref in REFS.items():
+    for mode, rule in RULES.items():
         got = sorted(r.word for r in ops.tokens(df, mode).collect())
-        assert got == sorted(t for line in lines for t in ref(line)), mode
+        assert got == sorted(t for line in lines for t in rule(line)), mode
     got = sorted((r.line_id, r.sentence_no, r.tokens) for r in ops.sentence_tokens(df).collect())
-    assert got == sorted((i, no, toks) for i, line in enumerate(lines) for no, toks in ref_sentences(line))
+    assert got == sorted((i, no, toks) for i, line in enumerate(lines) for no, toks in rule_sentences(line))
