@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import logging
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
 
@@ -36,7 +37,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The folder shared by all executors, as named by ``spark.checkpoint.dir``.
 
     Checkpoints and intermediate outputs go there so that a lost executor cannot take them
-    with it. Where the setting is missing (a local session), a fresh folder is made and set.
+    with it. Where the setting is missing, a local session gets a fresh folder; on a cluster
+    this is an error, because each executor would write to its own disk.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
@@ -47,6 +49,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     folder = tempfile.mkdtemp(prefix="tessera-")
     log.warning("spark.checkpoint.dir is not set; using %s", folder)
     spark.conf.set("spark.checkpoint.dir", folder)
@@ -57,3 +61,21 @@ def shared_dir(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, name: str) -> str:
     """A path under the shared folder that no earlier run used; writers refuse existing paths."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def delete_at_exit(spark: SparkSession, path: str) -> None:
+    """Let the file system delete ``path``, which this session wrote, when the session's JVM ends."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(target)
+
+
+def hand_over(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to the shared folder and read it back: computed once, safe from lost executors.
+
+    The table stays until the session ends, because lazy plans may still read it.
+    """
+    spark = df.sparkSession
+    path = new_output_dir(spark, name)
+    df.write.parquet(path)
+    delete_at_exit(spark, path)
+    return spark.read.schema(df.schema).parquet(path)
