@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
@@ -125,17 +125,21 @@ def learn(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS, id_col:
     return fit([(a.values.to_numpy(), x.values.to_numpy()) for a, x in zip(table["at"], table["x"])], table["label"].to_numpy())
 
 
-def score_quality(docs: DataFrame, model: FactorisationMachine, text_col: str = "text") -> DataFrame:
-    """``docs`` with ``score`` (0 to 1, higher: better) and ``predicted`` (1 from ``ACCEPTED`` on) added.
+def score(text: Column, model: FactorisationMachine, spark: SparkSession) -> Column:
+    """How likely each text has label 1, from 0 to 1.
 
-    Columns of these names are replaced. Null counts as empty; an empty text has no words and gets the score of its
-    structure alone.
+    Null counts as empty; an empty text has no words and gets the score of its structure alone.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = spark.sparkContext.broadcast(model)
 
     @arrow_udf("double")
     def scored(texts: pa.Array) -> pa.Array:
         return pa.array((shared.value.score(t.as_py()) for t in texts), pa.float64())
 
-    return docs.drop("score", "predicted").withColumn("score", scored.asNondeterministic()(text_col)).withColumn(
-        "predicted", (F.col("score") >= ACCEPTED).cast("int"))
+    # Marked as not deterministic, so that a plan which uses the score twice computes it once.
+    return scored.asNondeterministic()(text)
+
+
+def accepted(docs: DataFrame, model: FactorisationMachine, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` with a score of at least ``ACCEPTED``, all columns unchanged."""
+    return docs.where(score(F.col(text_col), model, docs.sparkSession) >= ACCEPTED)
