@@ -11,9 +11,14 @@ concatenates the bytes of the ids.
 from __future__ import annotations
 
 import base64
+import hashlib
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterable, Iterator
 from functools import cache
+from itertools import pairwise
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import regex
 import tiktoken
@@ -37,21 +42,35 @@ def load_ranks(ranks_path: str, pattern: str = PATTERN) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
 
+def id_lists(lists: Iterable[list[int]]) -> pa.ListArray:
+    """Lists of ids as one Arrow array, without keeping a Python object for every id."""
+    arrays = [np.array(ids, np.int32) for ids in lists]
+    ends = np.cumsum([0, *map(len, arrays)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.empty(0, np.int32), *arrays])))
+
+
 class Piece(NamedTuple):
-    """An encoded stretch of text: where its pre-tokens start, in characters of the whole text, and their ids."""
+    """An encoded stretch of text: where its units start, in characters of the whole text, and their ids.
+
+    A unit is a pre-token, or the whole middle of a piece, where no other piece begins or ends.
+    """
 
     text: str
     starts: list[int]
     ids: list[list[int]]
 
 
-def encode_piece(encoding: tiktoken.Encoding, text: str, start: int) -> Piece:
-    """Split ``text``, which begins at ``start`` of the whole text, and encode its pre-tokens."""
-    found = [m.span() for m in regex.finditer(encoding._pat_str, text)]
-    return Piece(text, [start + a for a, _ in found], [encoding.encode_ordinary(text[a:b]) for a, b in found])
+def encode_piece(encoding: tiktoken.Encoding, text: str, start: int, overlap: int) -> Piece:
+    """Split ``text``, which begins at ``start`` of the whole text, and encode its units."""
+    cuts = [m.start() for m in regex.finditer(encoding._pat_str, text)]
+    margin = overlap + UNSURE
+    first = bisect_right(cuts, margin)
+    last = max(first, bisect_left(cuts, len(text) - margin))
+    cuts = cuts[:first + 1] + cuts[last:] if last > first else cuts
+    return Piece(text, [start + at for at in cuts], [encoding.encode_ordinary(text[at:to]) for at, to in zip(cuts, [*cuts[1:], len(text)])])
 
 
-def stitch(encoding: tiktoken.Encoding, pieces: list[Piece]) -> list[int]:
+def stitch(encoding: tiktoken.Encoding, pieces: list[Piece], overlap: int) -> list[int]:
     """The ids of the whole text from its overlapping pieces, in order."""
     ids: list[int] = []
     left = pieces[0]
@@ -62,7 +81,7 @@ def stitch(encoding: tiktoken.Encoding, pieces: list[Piece]) -> list[int]:
         if common is None:
             # No boundary in the overlap, as in an endless word: split both chunks as one.
             text = left.text + right.text[left.starts[0] + len(left.text) - right.starts[0]:]
-            left = encode_piece(encoding, text, left.starts[0])
+            left = encode_piece(encoding, text, left.starts[0], overlap)
             continue
         for part in left.ids[:common]:
             ids += part
@@ -88,20 +107,19 @@ def encode(docs: DataFrame, ranks_path: str, text_col: str = "text", chunk: int
     @arrow_udf("array<int>")
     def whole(texts: pa.Array) -> pa.Array:
         encoding = load_ranks(ranks_path)
-        return pa.array((encoding.encode_ordinary(t.as_py() or "") for t in texts), pa.list_(pa.int32()))
+        return id_lists(encoding.encode_ordinary(t.as_py() or "") for t in texts)
 
     @arrow_udf("struct<starts: array<int>, ids: array<array<int>>>")
     def piece(texts: pa.Array, starts: pa.Array) -> pa.Array:
         encoding = load_ranks(ranks_path)
-        found = [encode_piece(encoding, t.as_py(), at.as_py()) for t, at in zip(texts, starts)]
+        found = [encode_piece(encoding, t.as_py(), at.as_py(), overlap) for t, at in zip(texts, starts)]
         return pa.array([{"starts": p.starts, "ids": p.ids} for p in found],
                         pa.struct([("starts", pa.list_(pa.int32())), ("ids", pa.list_(pa.list_(pa.int32())))]))
 
     @arrow_udf("array<int>")
     def stitched(texts: pa.Array) -> pa.Array:
         encoding = load_ranks(ranks_path)
-        return pa.array((stitch(encoding, [Piece(p["piece"], p["e"]["starts"], p["e"]["ids"]) for p in t.as_py()]) for t in texts),
-                        pa.list_(pa.int32()))
+        return id_lists(stitch(encoding, [Piece(p["piece"], p["e"]["starts"], p["e"]["ids"]) for p in t.as_py()], overlap) for t in texts)
 
     pieces = chunk_rows(long, text_col, chunk, overlap).withColumn("e", piece("piece", F.col("no") * chunk))
     ids = pieces.groupBy("_text_key").agg(F.array_sort(F.collect_list(F.struct("no", "piece", "e"))).alias("pieces")).select(
@@ -109,11 +127,29 @@ def encode(docs: DataFrame, ranks_path: str, text_col: str = "text", chunk: int
     return short.withColumn("ids", whole.asNondeterministic()(text_col)).unionByName(long.join(ids, "_text_key").drop("_text_key"))
 
 
+def _python_lists(lists: pa.ListArray) -> Iterator[list[int]]:
+    """The lists one by one; a null list is empty."""
+    offsets, values = lists.offsets.to_numpy(), lists.values.to_numpy(zero_copy_only=False)
+    return (values[a:b].tolist() for a, b in pairwise(offsets))
+
+
 def decoded(ids: Column, ranks_path: str) -> Column:
     """The bytes that an array of ids stands for."""
     @arrow_udf("binary")
     def joined(lists: pa.Array) -> pa.Array:
         encoding = load_ranks(ranks_path)
-        return pa.array((encoding.decode_bytes(x.as_py()) for x in lists), pa.binary())
+        return pa.array(map(encoding.decode_bytes, _python_lists(lists)), pa.binary())
 
     return joined(ids)
+
+
+def digests(ids: Column, ranks_path: str) -> Column:
+    """``struct<ids_sha256, decoded_sha256>``: digests of the ids, in decimal with spaces, and of the bytes they decode to."""
+    @arrow_udf("struct<ids_sha256: string, decoded_sha256: string>")
+    def hashed(lists: pa.Array) -> pa.Array:
+        encoding = load_ranks(ranks_path)
+        found = [(hashlib.sha256(" ".join(map(str, x)).encode()).hexdigest(), hashlib.sha256(encoding.decode_bytes(x)).hexdigest())
+                 for x in _python_lists(lists)]
+        return pa.StructArray.from_arrays([pa.array([f[i] for f in found], pa.string()) for i in (0, 1)], ["ids_sha256", "decoded_sha256"])
+
+    return hashed(ids)

@@ -39,11 +39,10 @@ def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds the context."""
-    docs = load(spark, data_dir, "documents").select("doc_id", "text")
+    docs = load(spark, data_dir, "documents").select(
+        "doc_id", "text", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
     counted = token_counts.count_tokens(docs, tokenizer_file("word_bpe_49k.json", tokenizer_dir))
-    return counted.select(
-        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "n_tokens",
-        (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
 
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,10 +54,8 @@ def byte_bpe_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     """Token ids of every document and the bytes they decode to, as digests for comparison."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir)
     encoded = byte_bpe.encode(load(spark, data_dir, "documents").select("doc_id", "text"), ranks)
-    return encoded.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decoded(F.col("ids"), ranks), 256).alias("decoded_sha256"))
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), byte_bpe.digests(F.col("ids"), ranks).alias("d")).select(
+        "doc_id", "n_tokens", "d.*")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
