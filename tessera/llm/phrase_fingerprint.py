@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -28,31 +29,33 @@ HASHES = 96  # kept per document; the estimate's standard error is at most about
 
 
 class Parse(NamedTuple):
-    """The distinct phrases of a text in order and where each ends."""
+    """The distinct phrases of a text in order, where each ends, and their hash values."""
 
     phrases: list[str]
     ends: list[int]
+    hashes: np.ndarray
 
 
 def parse(text: str, known: Parse | None = None, same: int = 0) -> Parse:
     """Parse ``text``. If it shares its first ``same`` characters with the text of ``known``, their phrases are taken over."""
     n = bisect_right(known.ends, same) if known else 0
-    phrases, ends = (known.phrases[:n], known.ends[:n]) if known else ([], [])
+    phrases = known.phrases[:n] if known else []
     seen = set(phrases)
-    start = ends[-1] if ends else 0
-    for end in range(start + 1, len(text) + 1):
-        phrase = text[start:end]
+    phrase = ""
+    for character in text[known.ends[n - 1]:] if n else text:
+        phrase += character
         if phrase not in seen:
             seen.add(phrase)
             phrases.append(phrase)
-            ends.append(end)
-            start = end
-    return Parse(phrases, ends)
+            phrase = ""
+    new = phrases[n:]
+    hashes = np.fromiter((xxhash.xxh32_intdigest(p.encode("utf-8", "surrogatepass")) for p in new), np.uint32, len(new))
+    return Parse(phrases, list(accumulate(map(len, phrases))), np.concatenate([known.hashes[:n], hashes]) if n else hashes)
 
 
 def signature(parsed: Parse) -> np.ndarray:
     """The smallest distinct hash values of the phrases, ascending."""
-    hashes = np.fromiter((xxhash.xxh32_intdigest(p.encode("utf-8", "surrogatepass")) for p in parsed.phrases), np.uint32, len(parsed.phrases))
+    hashes = parsed.hashes
     if len(hashes) > 4 * HASHES:
         hashes = np.partition(hashes, 2 * HASHES)[:2 * HASHES]
     return np.unique(hashes)[:HASHES]
