@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import hand_over
+
 WORD = r"[^\x20\x09-\x0D]+"
 # Buckets of one source: size classes a twelfth of an octave wide, each dealt over this many parts.
 PARTS = 64
@@ -72,7 +74,9 @@ def copies_to_mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share:
         "_part": F.pmod(F.xxhash64(F.col(id_col), F.lit(seed)), F.lit(PARTS)),
         "_tie": F.xxhash64(F.col(id_col), F.col(text_col)),
     })
-    buckets = sized.groupBy("_key", "_class", "_part").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("words"))
+    # Needed three times, so the texts are read once for it.
+    buckets = hand_over(
+        sized.groupBy("_key", "_class", "_part").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("words")), "buckets")
     sources = source_targets(
         buckets.groupBy(F.col("_key").alias("key")).agg(F.sum("words").alias("source_size")), weights, share, most)
     before = Window.partitionBy("_key").orderBy("_class", "_part").rowsBetween(Window.unboundedPreceding, -1)
