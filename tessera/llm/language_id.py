@@ -81,8 +81,9 @@ def learn_profiles(labelled: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     known = labelled.where(F.col(lang_col).isNotNull())
     share = known.groupBy(lang_col).agg((F.lit(float(rows_per_language)) / F.count(F.lit(1))).alias("_share"))
+    # One row per language, so that the texts are drawn where they are read.
     draw = F.pmod(F.xxhash64(id_col), F.lit(1 << 30)) / float(1 << 30)
-    chosen = known.join(share, lang_col).where(draw < F.col("_share")).select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
+    chosen = known.join(F.broadcast(share), lang_col).where(draw < F.col("_share")).select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
