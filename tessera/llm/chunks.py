@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.batches import in_text_batches
+
 CHUNK_CHARS = 32_768
 OVERLAP_CHARS = 1_024
 
 
 def by_length(docs: DataFrame, text_col: str, chunk: int) -> tuple[DataFrame, DataFrame]:
     """Rows whose text fits into one chunk (null included), and rows whose text does not."""
+    docs = in_text_batches(docs)
     longer = F.coalesce(F.char_length(text_col) > chunk, F.lit(False))
     return docs.where(~longer), docs.where(longer).withColumn("_text_key", F.sha2(F.col(text_col), 256))
 

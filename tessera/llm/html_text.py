@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from tessera.llm.batches import in_text_batches
 from tessera.llm.dom import Page
 from tessera.llm.layouts import Layout
 
@@ -118,4 +119,4 @@ def extract(pages: DataFrame, trees: Trees, html_col: str = "html") -> DataFrame
     def extracted(pages: pa.Array) -> pa.Array:
         return pa.array((main_text(p.as_py() or "", shared.value) for p in pages), pa.string())
 
-    return pages.withColumn("text", extracted.asNondeterministic()(html_col))
+    return in_text_batches(pages).withColumn("text", extracted.asNondeterministic()(html_col))

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from tessera.llm.batches import in_text_batches
+
 PROFILE = 400  # n-grams in a profile
 ROWS_PER_LANGUAGE = 2_000  # expected number of documents that a language is learned from
 CODE_BITS = np.uint64(21)  # three code points fit into one 64-bit key
@@ -79,7 +81,7 @@ def learn_profiles(labelled: DataFrame, id_col: str = "doc_id", text_col: str =
 
     Rows are chosen by a hash of their id, so the same table gives the same profiles.
     """
-    known = labelled.where(F.col(lang_col).isNotNull())
+    known = in_text_batches(labelled).where(F.col(lang_col).isNotNull())
     share = known.groupBy(lang_col).agg((F.lit(float(rows_per_language)) / F.count(F.lit(1))).alias("_share"))
     # One row per language, so that the texts are drawn where they are read.
     draw = F.pmod(F.xxhash64(id_col), F.lit(1 << 30)) / float(1 << 30)
@@ -115,4 +117,4 @@ def identify(docs: DataFrame, profiles: Profiles, text_col: str = "text") -> Dat
         return pa.StructArray.from_arrays(
             [pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64())], ["lang_pred", "score"])
 
-    return docs.drop("lang_pred", "score").withColumn("_found", nearest(text_col)).select("*", "_found.*").drop("_found")
+    return in_text_batches(docs).drop("lang_pred", "score").withColumn("_found", nearest(text_col)).select("*", "_found.*").drop("_found")

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from tessera.llm.batches import in_text_batches
 from tessera.session import hand_over
 
 HASHES = 96  # kept per document; the estimate's standard error is at most about 0.05
@@ -154,7 +155,7 @@ def compare_with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                 row = Document.of(id.as_py(), _unpacked(text)).compared(Document.of(None, _unpacked(following)))
                 yield pa.RecordBatch.from_pylist([row], schema)
 
-    ranged = docs.select(F.col(id_col).alias("id"), _packed(F.col(text_col).cast("binary")).alias("text")).repartitionByRange("id").sortWithinPartitions("id", "text")
+    ranged = in_text_batches(docs).select(F.col(id_col).alias("id"), _packed(F.col(text_col).cast("binary")).alias("text")).repartitionByRange("id").sortWithinPartitions("id", "text")
     found = hand_over(ranged.mapInArrow(neighbours, ddl), "phrases")
     # At most two rows per range: its first document follows the last one of the range before.
     ranges = Window.orderBy("part")

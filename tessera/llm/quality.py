@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from tessera.llm.batches import in_text_batches
+
 LABELLED_ROWS = 5_000  # expected number of labelled documents that the model is fitted on
 WORD_BUCKETS = 1 << 15
 FACTORS = 8
@@ -120,7 +122,7 @@ def learn(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS, id_col:
 
     kind = docs.schema[id_col].dataType.simpleString()
     # A few thousand ids and labels at most.
-    sample = docs.join(F.broadcast(chosen), id_col).select(id_col, "_label", text_col)
+    sample = in_text_batches(docs).join(F.broadcast(chosen), id_col).select(id_col, "_label", text_col)
     table = sample.mapInArrow(vectors, f"id {kind}, label double, at array<bigint>, x array<double>").toArrow().sort_by("id")
     return fit([(a.values.to_numpy(), x.values.to_numpy()) for a, x in zip(table["at"], table["x"])], table["label"].to_numpy())
 

@@ -26,6 +26,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.batches import in_text_batches
 from tessera.operators.iterative import connected_components
 from tessera.session import hand_over
 
@@ -63,7 +64,7 @@ def fingerprints(docs: DataFrame, shingle: int, id_col: str, text_col: str) -> D
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64))], ["id", "print"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, F.col(text_col).cast("binary")).mapInArrow(rows, f"id {kind}, print bigint")
+    return in_text_batches(docs).select(id_col, F.col(text_col).cast("binary")).mapInArrow(rows, f"id {kind}, print bigint")
 
 
 def block_masks(bits: list[int], blocks: int, fixed: int = 3) -> list[int]:
