@@ -65,7 +65,10 @@ def encode_piece(encoding: tiktoken.Encoding, text: str, start: int, overlap: in
     cuts = [m.start() for m in regex.finditer(encoding._pat_str, text)]
     margin = overlap + UNSURE
     first = bisect_right(cuts, margin)
-    last = max(first, bisect_left(cuts, len(text) - margin))
+    last = max(first, bisect_left(cuts, len(text) - margin) - 1)
+    # The middle must not end in white space: next to a word, its last character is a pre-token of its own.
+    while last > first and text[cuts[last] - 1:cuts[last]].isspace():
+        last -= 1
     cuts = cuts[:first + 1] + cuts[last:] if last > first else cuts
     return Piece(text, [start + at for at in cuts], [encoding.encode_ordinary(text[at:to]) for at, to in zip(cuts, [*cuts[1:], len(text)])])
 

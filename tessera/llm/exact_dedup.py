@@ -70,9 +70,9 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that stay, with all their columns: one for each distinct text."""
     kept = exact_groups(docs, id_col, text_col).where("kept").select(F.concat_ws(" ", "text_sha256", id_col).alias("_key"))
-    marked = docs.withColumn("_key", F.concat_ws(" ", F.sha2(normalised(F.col(text_col)), 256), id_col))
+    marked = docs.select(F.struct("*").alias("_row"), F.concat_ws(" ", F.sha2(normalised(F.col(text_col)), 256), id_col).alias("_key"))
     # A row that repeats both id and text of the survivor passes the join too; one of them stays.
-    return marked.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")
+    return marked.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select("_row.*")
 
 
 # The same groups, computed in one pass by any engine that has the documents table.

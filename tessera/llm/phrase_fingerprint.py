@@ -22,6 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
+from pyspark.sql.types import BinaryType
 
 from tessera.llm.batches import in_text_batches
 from tessera.session import hand_over
@@ -105,7 +106,7 @@ RESULT = {"n_chars": "bigint", "edited_sha256": "binary", "fingerprint": "binary
           "near_edited": "double", "near_next": "double"}
 
 
-@arrow_udf("binary")
+@arrow_udf(BinaryType())
 def _packed(texts: pa.Array) -> pa.Array:
     """Compressed texts: the one shuffle of whole texts moves less than half of the bytes."""
     pack = zstandard.ZstdCompressor(level=1)
