@@ -173,20 +173,25 @@ def undirected_degrees(und: DataFrame) -> DataFrame:
     return ends.groupBy("vertex").agg(F.count(F.lit(1)).cast("bigint").alias("degree"))
 
 
-def triangle_closures(und: DataFrame) -> DataFrame:
-    """``(u, w, common)`` per oriented edge: the third vertices of the triangles it closes first.
-
-    Every triangle appears exactly once: at its edge between the two lowest-ordered vertices.
-    """
+def oriented_edges(und: DataFrame) -> DataFrame:
+    """``(u, w)``: every undirected edge, pointing to the endpoint of higher ``(degree, id)``."""
     deg = undirected_degrees(und)
     dl = deg.select(F.col("vertex").alias("lo"), F.col("degree").alias("dlo"))
     dh = deg.select(F.col("vertex").alias("hi"), F.col("degree").alias("dhi"))
     e = und.select("lo", "hi").join(dl, "lo").join(dh, "hi")
     lo_first = F.struct("dlo", "lo") < F.struct("dhi", "hi")
-    oriented = e.select(
+    return e.select(
         F.when(lo_first, F.col("lo")).otherwise(F.col("hi")).alias("u"),
         F.when(lo_first, F.col("hi")).otherwise(F.col("lo")).alias("w"),
     )
+
+
+def triangle_closures(und: DataFrame) -> DataFrame:
+    """``(u, w, common)`` per oriented edge: the third vertices of the triangles it closes first.
+
+    Every triangle appears exactly once: at its edge between the two lowest-ordered vertices.
+    """
+    oriented = oriented_edges(und)
     out_lists = oriented.groupBy("u").agg(F.collect_list("w").alias("nbrs"))
     lu = out_lists.select(F.col("u"), F.col("nbrs").alias("nu"))
     lw = out_lists.select(F.col("u").alias("w"), F.col("nbrs").alias("nw"))
@@ -234,10 +239,13 @@ def triangle_total(edges: DataFrame) -> DataFrame:
 
 
 def global_clustering(edges: DataFrame) -> DataFrame:
-    """One row ``(n_triangles, n_wedges, coefficient)``: 3 * triangles / connected triples."""
+    """One row ``(n_triangles, n_wedges, coefficient)``: 3 * triangles / connected triples.
+
+    Wedges are summed exactly; a graph with more than 2^63 - 1 of them is an error.
+    """
     und = undirected_simple(edges)
     deg = undirected_degrees(und)
-    nw = deg.agg(F.coalesce(F.sum(F.col("degree") * (F.col("degree") - 1) / 2), F.lit(0)).cast("bigint").alias("n_wedges"))
+    nw = deg.agg(F.coalesce(F.expr("sum(CAST(degree AS DECIMAL(19, 0)) * CAST(degree - 1 AS DECIMAL(19, 0))) div 2"), F.lit(0)).cast("bigint").alias("n_wedges"))
     nt = triangle_count(edges)
     both = side_by_side(nt, nw)
     coef = F.when(F.col("n_wedges") > 0, F.lit(3.0) * F.col("n_triangles") / F.col("n_wedges"))
@@ -251,7 +259,7 @@ def local_clustering(edges: DataFrame) -> DataFrame:
     tri = triangles_per_vertex(edges)
     out = tri.join(deg, "vertex", "left").select(
         "vertex", F.coalesce("degree", F.lit(0)).cast("bigint").alias("degree"), "n_triangles")
-    d = F.col("degree")
+    d = F.col("degree").cast("double")
     coef = F.when(d >= 2, F.col("n_triangles") / (d * (d - 1) / 2))
     return out.select("vertex", "degree", "n_triangles", coef.cast("double").alias("coefficient"))
 

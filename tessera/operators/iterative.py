@@ -22,7 +22,7 @@ def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-5, max_iter: int = 500,
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 5e-4, max_iter: int = 500,
              block: int = 5) -> DataFrame:
     """``(vertex, rank)``: stationary random-surfer ranks of the distinct non-loop edges.
 
@@ -73,6 +73,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-5, max_ite
         log.info("pagerank iteration %d: largest relative change over the block %.3g", step, change or 0.0)
         if change is None or change < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still change by {change:.3g} after {step} iterations")
     total = x.agg(F.sum("x")).first()[0]
     return x.select("vertex", (F.col("x") / F.lit(total or 1.0)).alias("rank"))
 
@@ -115,6 +117,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
         shared = e.groupBy("u").count().where(F.col("count") > 1).limit(1).count() > 0
         if not chained and not shared:
             break
+    else:
+        raise RuntimeError(f"components are still joined after {max_rounds} rounds")
     labels = e.select(F.col("u").alias("vertex"), F.col("v").alias("component"))
     v = vertices(edges)
     return v.join(labels, "vertex", "left").select("vertex", F.coalesce("component", "vertex").alias("component"))

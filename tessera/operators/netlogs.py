@@ -32,29 +32,17 @@ def top_tcp_fanout(trace: DataFrame, k: int = 10) -> DataFrame:
     return top_k(tcp_fanout(trace), [F.desc("n_dests"), F.asc("src_host")], k).select("pos", "src_host", "n_dests")
 
 
-# Hosts whose sketch estimate is at most this many destinations are recounted exactly.
-EXACT_FANOUT_LIMIT = 512
+def approx_tcp_fanout(trace: DataFrame, log_registers: int = 12) -> DataFrame:
+    """``(src_host, n_dests_est)``: distinct destinations per source host from HyperLogLog sketches.
 
-
-def approx_tcp_fanout(trace: DataFrame, rsd: float = 0.02, exact_limit: int = EXACT_FANOUT_LIMIT) -> DataFrame:
-    """``(src_host, n_dests_est)`` from fixed-size HyperLogLog++ sketches, small hosts exact.
-
-    Every host is first sketched (4096 registers at ``rsd=0.02``): no (source, destination)
-    pair of a large host is ever deduplicated. Spark's sketch has no sparse mode, so for a host
-    with a handful of destinations one register collision is already a large relative error;
-    hosts estimated at ``exact_limit`` or fewer destinations are therefore recounted exactly,
-    each such group holding at most that many distinct values. Above it, an error of 10% is
-    more than five standard errors of the sketch.
+    A sketch has ``2^log_registers`` registers at most and starts as a short list, so hosts with few
+    destinations are estimated almost exactly. Its standard error is about 1.6% for 12.
     """
     tcp = trace.where(F.col("proto") == "tcp").select(
         cut_last_part(F.col("src")).alias("src_host"), cut_last_part(F.col("dst")).alias("dst_host"))
-    tcp = tcp.where(F.col("src_host").isNotNull())
-    est = tcp.groupBy("src_host").agg(F.approx_count_distinct("dst_host", rsd).alias("est"))
-    small = est.where(F.col("est") <= exact_limit).select("src_host")
-    exact = (tcp.join(small, "src_host", "left_semi").groupBy("src_host")
-             .agg(F.count_distinct("dst_host").alias("exact")))
-    out = est.join(exact, "src_host", "left")
-    return out.select("src_host", F.coalesce("exact", "est").cast("double").alias("n_dests_est"))
+    sketch = F.hll_sketch_agg("dst_host", F.lit(log_registers))
+    return tcp.where(F.col("src_host").isNotNull()).groupBy("src_host").agg(
+        F.hll_sketch_estimate(sketch).cast("double").alias("n_dests_est"))
 
 
 def blocked_verdicts(verdicts: DataFrame, actions: tuple[str, ...] = ("Blocked",)) -> DataFrame:
@@ -63,11 +51,11 @@ def blocked_verdicts(verdicts: DataFrame, actions: tuple[str, ...] = ("Blocked",
 
 
 def connection_timeline(trace: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """``(conn_id, n_packets, first_time, last_time, src, dst, n_verdicts, action)`` per connection.
+    """``(conn_id, n_packets, first_time, last_time, src, dst, n_verdicts, n_blocked)`` per connection.
 
     Packets are summarised per connection id (times compare as ``HH:MM:SS.ffffff`` text, so
-    late lines do not matter); verdicts are summarised per id too, the greatest action text
-    standing for ids with conflicting verdicts. Both sides are aggregated before the join, so
+    late lines do not matter); verdicts are counted per id too, those that block on their own, so
+    conflicting verdicts stay visible. Both sides are aggregated before the join, so
     the join sees one row per connection on each side.
     """
     packets = trace.where(F.col("conn_id").isNotNull()).groupBy("conn_id").agg(
@@ -78,10 +66,10 @@ def connection_timeline(trace: DataFrame, verdicts: DataFrame) -> DataFrame:
         F.min("dst").alias("dst"),
     )
     decided = verdicts.where(F.col("conn_id").isNotNull()).groupBy("conn_id").agg(
-        F.count(F.lit(1)).cast("bigint").alias("n_verdicts"), F.max("action").alias("action"))
+        F.count(F.lit(1)).cast("bigint").alias("n_verdicts"), F.count_if(F.col("action") == "Blocked").alias("n_blocked"))
     out = packets.join(decided, "conn_id", "left")
     return out.select("conn_id", "n_packets", "first_time", "last_time", "src", "dst",
-                      F.coalesce("n_verdicts", F.lit(0)).cast("bigint").alias("n_verdicts"), "action")
+                      *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_verdicts", "n_blocked")))
 
 
 def firewall_log(trace: DataFrame, verdicts: DataFrame) -> DataFrame:

@@ -1,33 +1,20 @@
-"""Approximate counting in bounded memory: distinct counts, heavy hitters, triangles.
+"""Approximate counting in bounded memory: distinct counts, frequent items, triangles.
 
-* Distinct counts use Spark's HyperLogLog++ aggregate: each task folds its rows into a sketch of
-  fixed size and sketches merge after the shuffle, so no value is deduplicated exactly.
-* Heavy hitters use Misra-Gries summaries of ``k`` counters, one per task, merged with the
-  mergeable-summaries rule (Agarwal et al., "Mergeable Summaries", PODS 2012): add counters and
-  subtract the ``(k+1)``-th largest. Every count is underestimated by less than ``N / (k+1)``.
-* Triangles are estimated by colour sampling (Pagh and Tsourakakis, "Colorful Triangle
-  Counting", 2012): vertices get one of ``C`` hash colours, only edges whose endpoints share a
-  colour are kept (about ``m / C`` of them), and their exact triangle count times ``C^2`` is an
-  unbiased estimate. ``C`` is chosen so the kept graph stays within an edge budget; a graph that
-  already fits is counted exactly (``C = 1``).
+Distinct counts and frequent items use Spark's sketch aggregates: each task folds its rows into a
+sketch of fixed size and sketches merge after the shuffle. Triangles are estimated from a sample of wedges.
 """
 
 from __future__ import annotations
 
 import math
-import random
-from collections.abc import Iterator
 
-import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators import graph as g
+from tessera.session import hand_over
 
-# Edges the exact triangle count may keep before colour sampling starts.
-TRIANGLE_EDGE_BUDGET = 50_000_000
+WEDGES = 1_000_000
 
 
 def approx_distinct(values: DataFrame, col: str, rsd: float, name: str) -> DataFrame:
@@ -35,60 +22,38 @@ def approx_distinct(values: DataFrame, col: str, rsd: float, name: str) -> DataF
     return values.agg(F.approx_count_distinct(col, rsd).cast("double").alias(name))
 
 
-def _misra_gries(k: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        summary = pd.Series(dtype="int64")
-        total = 0
-        for rb in batches:
-            col = rb.column(0)
-            total += len(col)
-            vc = pc.value_counts(col)
-            batch = pd.Series(vc.field("counts").to_numpy(zero_copy_only=False).astype("int64"),
-                              index=vc.field("values").to_pylist())
-            summary = summary.add(batch, fill_value=0).astype("int64")
-            if len(summary) > k:
-                cut = summary.nlargest(k + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        words = list(summary.index) + [None]
-        counts = list(summary.to_numpy()) + [total]
-        yield pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array(counts, pa.int64())],
-                                         names=["word", "c"])
-    return run
-
-
 def frequent_items(words: DataFrame, col: str = "word", phi: float = 0.001, epsilon: float = 0.0001) -> DataFrame:
     """``(word, n_est)``: every value with count >= ``phi*N`` and none below ``(phi-epsilon)*N``.
 
-    Each task summarises its values in ``k = ceil(1/epsilon)`` counters (plus its row count);
-    the per-task summaries, at most ``k`` rows each, are summed per value after one shuffle and
-    cut once more to ``k`` counters. ``n_est`` is within ``epsilon*N/2`` of the exact count.
+    The sketch keeps ``7 / epsilon`` counters, which holds its error below ``epsilon*N / 2``; values
+    estimated at ``(phi - epsilon/2)*N`` or more are listed.
+    """
+    counters = math.ceil(7 / epsilon)
+    most = min(counters, math.ceil(1 / (phi - epsilon)) + 1)  # values that can reach the threshold
+    top = words.agg(F.count(col).alias("total"), F.expr(f"approx_top_k(`{col}`, {most}, {counters})").alias("top"))
+    listed = top.select("total", F.explode("top").alias("t"))
+    return listed.where(F.col("t.item").isNotNull() & (F.col("t.count") >= (phi - epsilon / 2) * F.col("total"))).select(
+        F.col("t.item").alias("word"), F.col("t.count").cast("double").alias("n_est"))
+
+
+def approx_triangle_count(edges: DataFrame, wedges: int = WEDGES, seed: int = 0) -> DataFrame:
+    """One row ``n_triangles_est`` of the undirected simple graph of ``edges``.
+
+    With edges pointing to the endpoint of higher degree, every triangle has exactly one wedge of two edges
+    that leave the same vertex. About ``wedges`` of these wedges are drawn and looked up: the share that
+    is closed by an edge, times the number of wedges, estimates the triangles (Seshadhri, Pinar and Kolda,
+    "Triadic Measures on Graphs: The Power of Wedge Sampling", 2013). The i-th edge of a vertex is drawn
+    with one of the i - 1 edges before it, so no list of wedges is ever made.
     """
-    k = math.ceil(1.0 / epsilon)
-    parts = words.select(F.col(col).alias("word")).mapInArrow(_misra_gries(k), "word string, c bigint")
-    summed = parts.groupBy("word").agg(F.sum("c").alias("c"))
-    totals = summed.where(F.col("word").isNull()).agg(F.coalesce(F.sum("c"), F.lit(0)).alias("n")).first()
-    n = int(totals["n"])
-    counters = summed.where(F.col("word").isNotNull()).checkpoint(eager=True)
-    top = counters.orderBy(F.desc("c")).limit(k + 1).agg(F.count(F.lit(1)).alias("m"), F.min("c").alias("low")).first()
-    cut = int(top["low"]) if top["m"] == k + 1 else 0
-    floor = (phi - epsilon) * n
-    kept = counters.select("word", (F.col("c") - F.lit(cut)).alias("c")).where(F.col("c") > 0)
-    return kept.where(F.col("c") >= F.lit(floor)).select(
-        "word", (F.col("c") + F.lit(epsilon * n / 2.0)).cast("double").alias("n_est"))
-
-
-def approx_triangle_count(edges: DataFrame, budget: int = TRIANGLE_EDGE_BUDGET, seed: int | None = None) -> DataFrame:
-    """One row ``n_triangles_est`` of the undirected simple graph of ``edges``."""
     und = g.undirected_simple(edges)
-    m = und.count()
-    colours = max(1, math.ceil(m / budget))
-    if colours > 1:
-        s = seed if seed is not None else random.randrange(1 << 30)
-
-        def colour(c: str):
-            return F.pmod(F.xxhash64(F.col(c), F.lit(s)), F.lit(colours))
-
-        und = und.where(colour("lo") == colour("hi"))
-    t = g.triangle_closures(und)
-    scale = float(colours * colours)
-    return t.agg((F.coalesce(F.sum(F.size("common")), F.lit(0)) * F.lit(scale)).cast("double").alias("n_triangles_est"))
+    place = F.row_number().over(Window.partitionBy("u").orderBy("w")) - 1
+    placed = hand_over(g.oriented_edges(und).withColumn("at", place), "oriented-edges")
+    total = placed.agg(F.sum(F.col("at").cast("bigint"))).first()[0] or 0
+    rate = wedges / max(1, total)
+    chance = F.pmod(F.xxhash64("u", "w", F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
+    draws = F.floor(F.col("at") * rate + chance).cast("int")
+    drawn = placed.where(draws > 0).select("u", "w", "at", F.explode(F.sequence(F.lit(1), draws)).alias("draw"))
+    pairs = drawn.select("u", "w", F.pmod(F.xxhash64("u", "w", "draw", F.lit(seed + 1)), F.col("at")).cast("int").alias("at"))
+    ends = pairs.join(placed.withColumnRenamed("w", "x"), ["u", "at"]).select(F.least("w", "x").alias("lo"), F.greatest("w", "x").alias("hi"))
+    closing = placed.select(F.least("u", "w").alias("lo"), F.greatest("u", "w").alias("hi"))
+    return ends.join(closing, ["lo", "hi"], "left_semi").agg((F.count(F.lit(1)) / F.lit(float(rate))).alias("n_triangles_est"))

@@ -65,21 +65,20 @@ def read_sorted_files(spark: SparkSession, path: str, key: str, cols: Sequence[s
 def key_split_points(df: DataFrame, key: str, n: int = 10, sample_target: int = SAMPLE_TARGET) -> DataFrame:
     """``(i, boundary)`` for ``i = 1 .. n-1``: keys cutting the input into ``n`` equal ranges.
 
-    Keys are sampled by a hash of the key with fraction ``sample_target / N`` (all keys when the
-    input is small), so the sample size is bounded and the same input gives the same sample.
-    The sample is split into ``n`` tiles by rank; boundary ``i`` is the largest key of tile ``i``.
+    About ``sample_target`` rows are sampled by a hash of key and row id, so copies of a frequent key are
+    drawn like any other rows, and counted per key. Boundary ``i`` is the key up to which the share of rows is
+    nearest to ``i / n``. If one key is nearest for several ``i``, only the first is returned.
     """
-    total = df.count()
-    fraction = min(1.0, sample_target / max(total, 1))
-    keys = df.select(F.col(key).alias("k")).where(F.col("k").isNotNull())
-    if fraction < 1.0:
-        u = (F.xxhash64("k").bitwiseAND(F.lit((1 << 62) - 1))).cast("double") / float(1 << 62)
-        keys = keys.where(u < F.lit(fraction))
-    # The sample is bounded by ``sample_target`` (in expectation), so one window over it is cheap.
-    tiles = keys.select("k", F.ntile(n).over(Window.orderBy("k")).alias("tile"))
-    cuts = tiles.where(F.col("tile") < n).groupBy("tile").agg(F.max("k").alias("boundary"))
-    # Repeated keys can make neighbouring tiles end on the same key; keep the first.
-    first = cuts.groupBy("boundary").agg(F.min("tile").alias("i"))
+    keys = _with_row_id(df.select(F.col(key).alias("k"))).where(F.col("k").isNotNull())
+    fraction = sample_target / max(df.count(), 1)
+    drawn = F.pmod(F.xxhash64("k", "_rid"), F.lit(1 << 30)) < F.lit(fraction * (1 << 30))
+    counted = keys.where(drawn).groupBy("k").agg(F.count(F.lit(1)).alias("c"))
+    # At most one row per sampled key.
+    ranked = counted.select("k", F.sum("c").over(Window.orderBy("k")).alias("upto"), F.sum("c").over(Window.partitionBy()).alias("total"))
+    each = ranked.select("k", "upto", "total", F.explode(F.sequence(F.lit(1), F.lit(n - 1))).alias("i"))
+    off = F.abs(F.col("upto") * n - F.col("total") * F.col("i"))
+    cuts = each.groupBy("i").agg(F.min(F.struct(off.alias("off"), "k")).alias("best"))
+    first = cuts.groupBy(F.col("best.k").alias("boundary")).agg(F.min("i").alias("i"))
     return first.select(F.col("i").cast("int").alias("i"), "boundary")
 
 

@@ -140,8 +140,9 @@ CONNECTION_TIMELINE_SQL = """
 WITH p AS (SELECT conn_id, count(*)::BIGINT AS n_packets, min(time_of_day) AS first_time, max(time_of_day) AS last_time,
                   min(src) AS src, min(dst) AS dst
            FROM conn_trace WHERE conn_id IS NOT NULL GROUP BY conn_id),
-v AS (SELECT conn_id, count(*)::BIGINT AS n_verdicts, max(action) AS action
+v AS (SELECT conn_id, count(*)::BIGINT AS n_verdicts, count(*) FILTER (action = 'Blocked') AS n_blocked
       FROM verdicts WHERE conn_id IS NOT NULL GROUP BY conn_id)
-SELECT p.conn_id, n_packets, first_time, last_time, src, dst, coalesce(n_verdicts, 0)::BIGINT AS n_verdicts, action
+SELECT p.conn_id, n_packets, first_time, last_time, src, dst, coalesce(n_verdicts, 0)::BIGINT AS n_verdicts,
+       coalesce(n_blocked, 0)::BIGINT AS n_blocked
 FROM p LEFT JOIN v ON p.conn_id = v.conn_id
 """

@@ -16,20 +16,16 @@ from pyspark.sql import functions as F
 from tessera.operators import text as ops
 from tessera.session import new_output_dir
 from tessera.sources import sinks
-from tessera.sources.tables import load, spread
+from tessera.sources.tables import load
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "book_lines")
 
 
-def _spread_lines(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
-    return spread(_lines(spark, data_dir).select(*cols))
-
-
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(word, n)`` over white-space tokens, case and punctuation kept."""
-    return ops.word_counts(_spread_lines(spark, data_dir, "line"), "whitespace")
+    return ops.word_counts(_lines(spark, data_dir).select("line"), "whitespace")
 
 
 WORD_COUNT_SQL = r"""
@@ -50,7 +46,7 @@ def write_word_count(spark: SparkSession, input_path: str, output_path: str, n_f
 
 def word_count_regex_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(word, n)`` splitting on runs of white space; a leading blank gives an empty token."""
-    return ops.word_counts(_spread_lines(spark, data_dir, "line"), "regex_split")
+    return ops.word_counts(_lines(spark, data_dir).select("line"), "regex_split")
 
 
 WORD_COUNT_REGEX_SPLIT_SQL = r"""
@@ -66,7 +62,7 @@ SELECT word, count(*)::BIGINT AS n FROM w GROUP BY word
 
 def word_count_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(pos, n, word)`` splitting on single spaces, by count descending then word."""
-    return ops.ranked_word_counts(_spread_lines(spark, data_dir, "line"), "single_space")
+    return ops.ranked_word_counts(_lines(spark, data_dir).select("line"), "single_space")
 
 
 WORD_COUNT_RANKED_SQL = r"""
@@ -83,7 +79,7 @@ SELECT row_number() OVER (ORDER BY n DESC, word ASC)::BIGINT AS pos, n, word FRO
 
 def word_count_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(pos, n, word)`` over tokens made only of ASCII letters, digits and underscores."""
-    return ops.ranked_word_counts(_spread_lines(spark, data_dir, "line"), "script_words")
+    return ops.ranked_word_counts(_lines(spark, data_dir).select("line"), "script_words")
 
 
 WORD_COUNT_FILTERED_SQL = r"""
@@ -110,7 +106,7 @@ SELECT coalesce(sum(len(regexp_extract_all(line, '[^ \t\n\r\f]+'))), 0)::BIGINT
 
 def sentence_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(line_id, sentence_no, tokens)``: cleaned, lower-cased tokens of every sentence."""
-    return ops.sentence_tokens(_spread_lines(spark, data_dir, "line_id", "line"))
+    return ops.sentence_tokens(_lines(spark, data_dir).select("line_id", "line"))
 
 
 SENTENCES_SQL = r"""
@@ -159,7 +155,9 @@ def _pair_counts_round_one(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Tokens never hold a space, tab or newline, so the line splits back unambiguously.
     """
-    pairs = ops.word_pair_counts(sentence_tokens(spark, data_dir))
+    # Pairs grow with the square of a sentence, so sentences are dealt over all tasks first.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    pairs = ops.word_pair_counts(sentence_tokens(spark, data_dir).repartition(tasks, "line_id", "sentence_no"))
     out = new_output_dir(spark, "word-pairs")
     sinks.write_tsv(pairs, out, [F.concat_ws(" ", "w1", "w2"), "n"])
     back = sinks.read_lines(spark, out).select(F.split("line", "[ \t]").alias("f"))
@@ -194,7 +192,7 @@ def bigram_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per book: lines, blank lines, tokens and distinct words."""
-    return ops.text_summary(_spread_lines(spark, data_dir, "book", "line"))
+    return ops.text_summary(_lines(spark, data_dir).select("book", "line"))
 
 
 TEXT_SUMMARY_SQL = r"""

@@ -8,16 +8,3 @@ from pyspark.sql import DataFrame, SparkSession
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``; Catalyst prunes columns and pushes filters into the scan."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a small input over all cores before CPU-heavy row work (tokenising, pair generation).
-
-    A small Parquet file is a single split, so its scan is one task. When the scan has fewer
-    partitions than the cluster's default parallelism, rows are dealt round-robin over that many
-    partitions; large inputs already have enough splits and are left untouched.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df

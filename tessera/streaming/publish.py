@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -35,7 +36,9 @@ def current_counts(spark: SparkSession, table_path: str, keys: Sequence[str], va
     """The latest published value per key: the row of the highest batch id."""
     try:
         log = spark.read.parquet(table_path)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
     latest = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("batch_id")))
     return log.select(*keys, value, latest.alias("_r")).where(F.col("_r") == 1).drop("_r")

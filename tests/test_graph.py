@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import itertools
+import os
 from collections import Counter
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -117,7 +119,7 @@ def test_matches_brute_force(spark, pairs):
     assert {k: v[0] for k, v in as_dict(g.two_hop_path_count(e)).items()} == paths
     assert {k: v[0] for k, v in as_dict(g.citers_within_two_hops(e)).items()} == citers
     assert g.inlink_pair_score(e).first().score_sum == score
-    assert sketches.approx_triangle_count(e).first().n_triangles_est == total
+    assert sketches.approx_triangle_count(e, wedges=100_000).first().n_triangles_est == pytest.approx(total, rel=0.1)
 
 
 @settings(max_examples=25, deadline=None)
@@ -175,9 +177,25 @@ def test_pagerank_matches_power_iteration(spark):
     assert max(abs(got[v] - r[idx[v]]) / r[idx[v]] for v in verts) < 1e-3
 
 
-def test_colour_sampling_is_close_on_a_dense_graph(spark):
-    pairs = [(a, b) for a in range(40) for b in range(a + 1, 40) if (a * 7 + b * 3) % 5 != 0]
-    e = edges_df(spark, pairs)
+def test_triangle_estimates_within_five_percent(spark, data_root):
+    e = g.edges_from(spark.read.parquet(os.path.join(data_root, "sf0.1", "citations.parquet"))).persist()
     exact = g.triangle_total(e).first().n_triangles
-    est = sketches.approx_triangle_count(e, budget=300, seed=11).first().n_triangles_est
-    assert abs(est - exact) / exact < 0.35
+    for seed in range(5):
+        assert sketches.approx_triangle_count(e, seed=seed).first().n_triangles_est == pytest.approx(exact, rel=0.05)
+    e.unpersist()
+
+
+def test_wedges_of_huge_degrees_are_exact(spark, monkeypatch):
+    hubs = spark.createDataFrame([(1, 200_000_003), (2, 4_000_000_000)], "vertex long, degree long")
+    monkeypatch.setattr(g, "undirected_degrees", lambda und: hubs)
+    monkeypatch.setattr(g, "triangle_count", lambda edges: spark.createDataFrame([(1,)], "n_triangles long"))
+    got = g.global_clustering(edges_df(spark, [(1, 2)])).first().n_wedges
+    assert got == sum(d * (d - 1) // 2 for d in (200_000_003, 4_000_000_000))
+
+
+def test_unfinished_iterations_are_errors(spark):
+    chain = edges_df(spark, [(i, i + 1) for i in range(40)])
+    with pytest.raises(RuntimeError, match="still"):
+        iterative.connected_components(chain, max_rounds=1)
+    with pytest.raises(RuntimeError, match="still"):
+        iterative.pagerank(chain, max_iter=5)

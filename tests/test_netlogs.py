@@ -65,3 +65,10 @@ def test_approx_fanout_within_ten_percent(spark, data_root):
     est = {r.src_host: r.n_dests_est for r in plans.approx_tcp_fanout(spark, d).collect()}
     assert set(est) == set(exact)
     assert max(abs(est[h] - exact[h]) / exact[h] for h in exact) <= 0.10
+
+
+def test_timeline_shows_blocked_among_conflicting_verdicts(spark):
+    trace = spark.createDataFrame([("08:00:00", 1, "1.1.1.1.5", "2.2.2.2.80:")], "time_of_day string, conn_id long, src string, dst string")
+    verdicts = spark.createDataFrame([(1, "Blocked"), (1, "Reset")], "conn_id long, action string")
+    row = ops.connection_timeline(trace, verdicts).first()
+    assert (row.n_verdicts, row.n_blocked) == (2, 1)

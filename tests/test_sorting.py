@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import os
+from bisect import bisect_right
 
 from pyspark.sql import functions as F
 
@@ -90,6 +91,17 @@ def test_split_points_from_a_sample(spark, sf_mid):
         assert abs(sum(1 for k in keys if k <= b) / len(keys) - i / 10) <= 0.02
 
 
+def test_split_points_next_to_a_frequent_key(spark):
+    """A key with 3% of the rows across a boundary: the shares stay within 2%."""
+    n = 100_000
+    df = spark.range(n).selectExpr("if(id BETWEEN 9000 AND 11999, 'k09000', concat('k', lpad(id, 5, '0'))) AS sort_key")
+    keys = [r.sort_key for r in df.orderBy("sort_key").collect()]
+    points = {r.i: r.boundary for r in ops.key_split_points(df, "sort_key", 10, sample_target=20_000).collect()}
+    assert sorted(points) == list(range(1, 10))
+    for i, boundary in points.items():
+        assert abs(bisect_right(keys, boundary) / n - i / 10) <= 0.02
+
+
 def test_head_tail_small_bucket(spark):
     df = spark.createDataFrame([("b", 0), ("a", 0), ("a", 0), ("z", 1)], "sort_key string, bucket int")
     got = sorted(tuple(r) for r in ops.bucket_head_tail(df, "sort_key", 10).collect())

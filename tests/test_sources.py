@@ -142,3 +142,14 @@ def test_network_trace_layout(spark):
     df = readers.parse_packet_trace(lines(spark, ["09:00:00.000001 IP 10.0.0.1.5000 > 10.0.0.2.80: tcp 0"]), layout="network")
     assert df.columns == ["time_of_day", "ip_tag", "src", "dst", "proto"]
     assert tuple(df.first()) == ("09:00:00.000001", "IP", "10.0.0.1.5000", "10.0.0.2.80:", "tcp")
+
+
+def test_checksums_of_files_with_special_names(spark, scratch_dir):
+    from tessera.operators.checksums import file_block_checksums
+
+    names = ["plain.dat", "a b.dat", "a#b.dat", "é%20.dat", "a"]
+    for i, name in enumerate(names, start=1):
+        with open(os.path.join(scratch_dir, name), "wb") as f:
+            f.write(bytes([i]))
+    got = {r.path.rsplit("/", 1)[1]: r.checksum for r in file_block_checksums(spark, scratch_dir).collect()}
+    assert got == {name: i for i, name in enumerate(names, start=1)}

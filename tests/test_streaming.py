@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from tessera.streaming import jobs
 
 LINES = "line_id bigint, book string, line_no int, line string"
@@ -38,3 +40,15 @@ def test_firewall_log_stream_is_exactly_once(spark, scratch_dir):
                                     os.path.join(scratch_dir, "hosts-ckpt"))
     hosts = {r.src_host: r.n for r in jobs.blocked_by_host_table(spark, os.path.join(scratch_dir, "hosts")).collect()}
     assert hosts == {"h.1": 2, "h.3": 1}
+
+
+def test_only_a_missing_table_reads_as_empty(spark, scratch_dir):
+    from tessera.streaming.publish import current_counts
+
+    assert current_counts(spark, os.path.join(scratch_dir, "none"), ["k"], "n", "k string, n long").isEmpty()
+    broken = os.path.join(scratch_dir, "broken", "batch_id=0")
+    os.makedirs(broken)
+    with open(os.path.join(broken, "part-0.parquet"), "w") as f:
+        f.write("not a parquet file")
+    with pytest.raises(Exception, match="parquet|FAILED_READ"):
+        current_counts(spark, os.path.dirname(broken), ["k"], "n", "k string, n long").collect()
