@@ -18,10 +18,10 @@ import inspect
 import sys
 from collections.abc import Callable
 
-from tessera.plans import files, graph, netlogs, sketches, sorting, tables, text
+from tessera.plans import files, graph, history, netlogs, sketches, sorting, tables, text
 from tessera.session import build_session
 
-PLAN_MODULES = [text, graph, netlogs, tables, sorting, files, sketches]
+PLAN_MODULES = [text, graph, history, netlogs, tables, sorting, files, sketches]
 
 
 def table_jobs() -> dict[str, Callable]:

@@ -8,7 +8,7 @@ join partition if one connection id ever dominates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.hosts import cut_last_part, first_four_parts
@@ -125,3 +125,42 @@ def host_traffic_summary(trace: DataFrame, verdicts: DataFrame) -> DataFrame:
         F.count("dst_host").cast("bigint").alias("n_dest_hosts"),
         F.sum("nb").cast("bigint").alias("n_blocked"),
     )
+
+
+def reconcile(trace: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """``(conn_id, n_packets, actions)`` of connections without packets, without a verdict, or with several.
+
+    Both tables are reduced to one row per connection before they meet.
+    """
+    packets = trace.where(F.col("conn_id").isNotNull()).groupBy("conn_id").agg(F.count(F.lit(1)).alias("n_packets"))
+    decided = verdicts.where(F.col("conn_id").isNotNull()).groupBy("conn_id").agg(F.sort_array(F.collect_set("action")).alias("actions"))
+    both = packets.join(decided, "conn_id", "full").select(
+        "conn_id", F.coalesce("n_packets", F.lit(0)).cast("bigint").alias("n_packets"),
+        F.coalesce("actions", F.array().cast("array<string>")).alias("actions"))
+    return both.where((F.col("n_packets") == 0) | (F.size("actions") != 1))
+
+
+# Packets of a host are first summed up over slots of this length; it must not exceed the pause that ends a session.
+SLOT_SECONDS = 600
+
+
+def blocked_sessions(packets: DataFrame, pause_seconds: int = 1800) -> DataFrame:
+    """``(src_host, started_at, ended_at, n_packets, n_dest_hosts)``: bursts of blocked packets per source host.
+
+    A session ends when no packet follows for more than ``pause_seconds``. Within a slot there is no such pause, so
+    sessions are found on one row per host and slot, however many packets a scanning host sends.
+    """
+    blocked = packets.where(F.col("action") == "Blocked").select("packet_id", "src_host", "captured_at", "dst_host").distinct()
+    slot = F.floor(F.unix_seconds("captured_at") / SLOT_SECONDS)
+    by_dest = blocked.groupBy("src_host", slot.alias("slot"), "dst_host").agg(
+        F.count(F.lit(1)).alias("n"), F.min("captured_at").alias("first"), F.max("captured_at").alias("last"))
+    slots = by_dest.groupBy("src_host", "slot").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    in_order = Window.partitionBy("src_host").orderBy("slot")
+    waited = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order))
+    sessions = slots.withColumn("new", F.coalesce(waited > pause_seconds * 1_000_000, F.lit(True)).cast("int")).select(
+        "src_host", "slot", F.sum("new").over(in_order).alias("session"))
+    per_dest = by_dest.join(sessions, ["src_host", "slot"]).groupBy("src_host", "session", "dst_host").agg(
+        F.sum("n").alias("n"), F.min("first").alias("first"), F.max("last").alias("last"))
+    return per_dest.groupBy("src_host", "session").agg(
+        F.min("first").alias("started_at"), F.max("last").alias("ended_at"), F.sum("n").alias("n_packets"), F.count("dst_host").alias("n_dest_hosts"),
+    ).drop("session")

@@ -121,3 +121,30 @@ def text_summary(lines: DataFrame, group_col: str = "book", line_col: str = "lin
         F.coalesce("n_tokens", F.lit(0)).cast("bigint").alias("n_tokens"),
         F.coalesce("n_words", F.lit(0)).cast("bigint").alias("n_words"),
     )
+
+
+def inverted_index(lines: DataFrame) -> DataFrame:
+    """``(word, book, n, line_nos)``: how often and on which lines of a book each word stands."""
+    words = lines.select("book", "line_no", F.explode(TOKENIZERS["whitespace"](F.col("line"))).alias("word"))
+    per_line = words.groupBy("word", "book", "line_no").agg(F.count(F.lit(1)).alias("n"))
+    return per_line.groupBy("word", "book").agg(F.sum("n").alias("n"), F.sort_array(F.collect_list("line_no")).alias("line_nos"))
+
+
+def collocations(bigrams: DataFrame, least: float = 10.83) -> DataFrame:
+    """``(w1, w2, n, score)``: adjacent words that meet more often than chance explains.
+
+    The score is the log-likelihood ratio of the pair's two-by-two table (Dunning, 1993); 10.83 is the 0.1% level.
+    ``bigrams`` is read several times and should be a stored table.
+    """
+    first = bigrams.groupBy("w1").agg(F.sum("n").alias("row"))
+    second = bigrams.groupBy("w2").agg(F.sum("n").alias("col"))
+    total = float(bigrams.agg(F.sum("n")).first()[0] or 0)
+    t = bigrams.join(first, "w1").join(second, "w2")
+    n, row, col = (F.col(c).cast("double") for c in ("n", "row", "col"))
+
+    def cell(observed, r, c):
+        return F.when(observed > 0, observed * F.log(observed * total / (r * c))).otherwise(0.0)
+
+    score = 2 * (cell(n, row, col) + cell(row - n, row, total - col) + cell(col - n, total - row, col)
+                 + cell(total - row - col + n, total - row, total - col))
+    return t.where(n * total > row * col).select("w1", "w2", "n", score.alias("score")).where(F.col("score") >= least)

@@ -146,3 +146,33 @@ SELECT p.conn_id, n_packets, first_time, last_time, src, dst, coalesce(n_verdict
        coalesce(n_blocked, 0)::BIGINT AS n_blocked
 FROM p LEFT JOIN v ON p.conn_id = v.conn_id
 """
+
+
+def firewall_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connections on which trace and firewall disagree."""
+    return ops.reconcile(_trace(spark, data_dir), _verdicts(spark, data_dir))
+
+
+FIREWALL_RECONCILIATION_SQL = """
+WITH p AS (SELECT conn_id, count(*) AS n FROM conn_trace WHERE conn_id IS NOT NULL GROUP BY conn_id),
+v AS (SELECT conn_id, list_sort(coalesce(list(DISTINCT action) FILTER (action IS NOT NULL), [])) AS actions
+      FROM verdicts WHERE conn_id IS NOT NULL GROUP BY conn_id),
+b AS (SELECT coalesce(p.conn_id, v.conn_id) AS conn_id, coalesce(n, 0) AS n_packets, coalesce(actions, []) AS actions
+      FROM p FULL JOIN v ON p.conn_id = v.conn_id)
+SELECT * FROM b WHERE n_packets = 0 OR len(actions) <> 1
+"""
+
+
+def blocked_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bursts of blocked traffic per source host, split at pauses of more than 30 minutes."""
+    return ops.blocked_sessions(load(spark, data_dir, "dated_trace"))
+
+
+BLOCKED_SESSIONS_SQL = """
+WITH b AS (SELECT DISTINCT packet_id, src_host, captured_at, dst_host FROM dated_trace WHERE action = 'Blocked'),
+g AS (SELECT *, coalesce(captured_at - lag(captured_at) OVER w > INTERVAL 30 MINUTE, true) AS new FROM b
+      WINDOW w AS (PARTITION BY src_host ORDER BY captured_at)),
+s AS (SELECT *, sum(new::INTEGER) OVER (PARTITION BY src_host ORDER BY captured_at) AS session FROM g)
+SELECT src_host, min(captured_at) AT TIME ZONE 'UTC' AS started_at, max(captured_at) AT TIME ZONE 'UTC' AS ended_at, count(*) AS n_packets, count(DISTINCT dst_host) AS n_dest_hosts
+FROM s GROUP BY src_host, session
+"""

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import text as ops
-from tessera.session import new_output_dir
+from tessera.session import hand_over, new_output_dir
 from tessera.sources import sinks
 from tessera.sources.tables import load
 
@@ -204,3 +204,31 @@ w AS (SELECT book, count(DISTINCT word)::BIGINT AS n_words
 SELECT a.book, n_lines, n_blank, n_tokens, coalesce(n_words, 0)::BIGINT AS n_words
 FROM a LEFT JOIN w ON a.book = w.book
 """
+
+
+def write_index(index: DataFrame, path: str) -> None:
+    """Write an inverted index in word order, so that a look-up reads only the parts whose range holds the word."""
+    index.repartitionByRange("word", "book").sortWithinPartitions("word", "book").write.parquet(path)
+
+
+def look_up(spark: SparkSession, path: str, word: str) -> DataFrame:
+    """The index rows of one word; the filter reaches the files' statistics."""
+    return spark.read.parquet(path).where(F.col("word") == word)
+
+
+def inverted_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index every word of the corpus by book and line; written as a table and returned as read back."""
+    path = new_output_dir(spark, "index")
+    write_index(ops.inverted_index(_lines(spark, data_dir)), path)
+    return spark.read.parquet(path)
+
+
+INVERTED_INDEX_SQL = r"""
+WITH t AS (SELECT book, line_no, unnest(regexp_extract_all(line, '[^ \t\n\r\f]+')) AS word FROM book_lines)
+SELECT word, book, count(*) AS n, list_sort(list(DISTINCT line_no)) AS line_nos FROM t GROUP BY word, book
+"""
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adjacent word pairs that are more frequent than chance explains."""
+    return ops.collocations(hand_over(bigram_count(spark, data_dir), "bigrams"))

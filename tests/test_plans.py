@@ -14,7 +14,7 @@ from tessera.plans import netlogs, tables, text
 # the oracle tests instead of by plan inspection.
 WRITING = {"token_total", "word_pair_count", "word_pair_ranked", "word_pair_ranked_as_text", "firewall_log",
            "sink_detail_and_summary", "total_order_sort", "keyspace_bucket_sort", "sequence_file_roundtrip",
-           "sink_lines", "sink_tsv", "sink_tuple_text", "citation_pagerank", "connected_components",
+           "sink_lines", "sink_tsv", "inverted_index", "collocations", "sink_tuple_text", "citation_pagerank", "connected_components",
            "approx_top_words", "approx_triangle_total", "pattern_line_counts", "word_count_ranked",
            "word_count_filtered", "blocked_by_endpoint", "blocked_by_host", "language_report", "key_split_points"}
 

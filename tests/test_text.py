@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -93,3 +95,26 @@ def test_pair_ranking_top_k(spark):
                                    "w1 string, w2 string, n bigint")
     top = [(r.pos, r.w1, r.w2) for r in ops.rank_pairs(counts, "number", k=2).orderBy("pos").collect()]
     assert top == [(1, "e", "f"), (2, "a", "c")]
+
+
+def test_collocations_match_the_formula(spark):
+    counts = {("new", "york"): 40, ("new", "car"): 5, ("the", "car"): 50, ("the", "york"): 1, ("a", "car"): 60, ("rare", "pair"): 1}
+    got = {(r.w1, r.w2): r.score for r in ops.collocations(spark.createDataFrame([(*k, n) for k, n in counts.items()], "w1 string, w2 string, n long")).collect()}
+    total, expected = sum(counts.values()), {}
+    for (a, b), n in counts.items():
+        row, col = sum(c for k, c in counts.items() if k[0] == a), sum(c for k, c in counts.items() if k[1] == b)
+        cells = [(n, row, col), (row - n, row, total - col), (col - n, total - row, col), (total - row - col + n, total - row, total - col)]
+        score = 2 * sum(o * math.log(o / (r * c / total)) for o, r, c in cells if o)
+        if n > row * col / total and score >= 10.83:
+            expected[a, b] = score
+    assert got == pytest.approx(expected) and ("new", "york") in got
+
+
+def test_look_up_reads_the_index_rows_of_a_word(spark, scratch_dir):
+    from tessera.plans.text import look_up, write_index
+
+    lines = spark.createDataFrame([("b", 1, "x y x"), ("b", 3, "x"), ("c", 1, "X")], "book string, line_no int, line string")
+    write_index(ops.inverted_index(lines), f"{scratch_dir}/index")
+    found = look_up(spark, f"{scratch_dir}/index", "x")
+    assert [tuple(r) for r in found.collect()] == [("x", "b", 3, [1, 3])]
+    assert "EqualTo(word,x)" in found._jdf.queryExecution().executedPlan().toString()
