@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.combine import side_by_side
 from tessera.operators.ranking import top_k
+from tessera.session import hand_over
 
 
 def edges_from(citations: DataFrame) -> DataFrame:
@@ -174,8 +175,12 @@ def undirected_degrees(und: DataFrame) -> DataFrame:
 
 
 def oriented_edges(und: DataFrame) -> DataFrame:
-    """``(u, w)``: every undirected edge, pointing to the endpoint of higher ``(degree, id)``."""
-    deg = undirected_degrees(und)
+    """``(u, w)``: every undirected edge, pointing to the endpoint of higher ``(degree, id)``.
+
+    The degrees are stored first: adaptive execution can only split a hub's share of the edges if the other side of
+    the join is a plain scan and not an aggregate on the same key.
+    """
+    deg = hand_over(undirected_degrees(und), "degrees")
     dl = deg.select(F.col("vertex").alias("lo"), F.col("degree").alias("dlo"))
     dh = deg.select(F.col("vertex").alias("hi"), F.col("degree").alias("dhi"))
     e = und.select("lo", "hi").join(dl, "lo").join(dh, "hi")
@@ -191,11 +196,12 @@ def triangle_closures(und: DataFrame) -> DataFrame:
 
     Every triangle appears exactly once: at its edge between the two lowest-ordered vertices.
     """
-    oriented = oriented_edges(und)
-    out_lists = oriented.groupBy("u").agg(F.collect_list("w").alias("nbrs"))
+    oriented = hand_over(oriented_edges(hand_over(und, "undirected")), "oriented")
+    out_lists = hand_over(oriented.groupBy("u").agg(F.collect_list("w").alias("nbrs")), "neighbours")
     lu = out_lists.select(F.col("u"), F.col("nbrs").alias("nu"))
     lw = out_lists.select(F.col("u").alias("w"), F.col("nbrs").alias("nw"))
-    joined = oriented.join(lu, "u").join(lw, "w")
+    # The lists of the many edges that point to a hub are short: it has few neighbours of higher degree.
+    joined = oriented.join(lw, "w").join(lu, "u")
     return joined.select("u", "w", F.array_intersect("nu", "nw").alias("common")).where(F.size("common") > 0)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.graph import distinct_edges, vertices
-from tessera.session import shared_dir
+from tessera.session import hand_over, shared_dir
 
 log = logging.getLogger(__name__)
 
@@ -82,7 +82,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 5e-4, max_ite
 def _large_star(e: DataFrame) -> DataFrame:
     """Link every neighbour larger than ``u`` to the smallest vertex of ``u``'s closed neighbourhood."""
     both = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    m = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    m = hand_over(both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")), "minima")
     out = both.join(m, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v"))
     return out.distinct()
 
@@ -90,7 +90,7 @@ def _large_star(e: DataFrame) -> DataFrame:
 def _small_star(e: DataFrame) -> DataFrame:
     """Link ``u`` and its smaller neighbours to the smallest of them; edges point to smaller ids."""
     oriented = e.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
-    m = oriented.groupBy("u").agg(F.min("v").alias("m"))
+    m = hand_over(oriented.groupBy("u").agg(F.min("v").alias("m")), "minima")
     moved = oriented.join(m, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
     out = moved.unionByName(m.select("u", F.col("m").alias("v"))).where(F.col("u") != F.col("v"))
     return out.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
@@ -107,15 +107,14 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """
     shared_dir(edges.sparkSession)
     nl = edges.where(F.col("src") != F.col("dst"))
-    e = nl.select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v")).distinct().checkpoint(eager=True)
+    e = nl.select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v")).distinct()
+    e = hand_over(e, "stars")
     for _ in range(max_rounds):
-        e = _small_star(_large_star(e)).checkpoint(eager=True)
-        parents = e.select(F.col("v").alias("x")).distinct()
-        children = e.select(F.col("u").alias("x"))
-        chained = parents.join(children, "x", "left_semi").limit(1).count() > 0
-        # e holds distinct (child, parent) pairs, so two rows of one child are two parents.
-        shared = e.groupBy("u").count().where(F.col("count") > 1).limit(1).count() > 0
-        if not chained and not shared:
+        e = hand_over(_small_star(hand_over(_large_star(e), "large-stars")), "stars")
+        # e holds distinct (child, parent) pairs: no vertex may have two parents, or one and a child.
+        ends = e.select(F.explode(F.array(F.struct(F.col("u").alias("x"), F.lit(1).alias("up")), F.struct(F.col("v").alias("x"), F.lit(0).alias("up")))).alias("p"))
+        unfinished = ends.groupBy("p.x").agg(F.sum("p.up").alias("parents"), F.min("p.up").alias("least")).where("parents > 1 OR parents = 1 AND least = 0")
+        if unfinished.isEmpty():
             break
     else:
         raise RuntimeError(f"components are still joined after {max_rounds} rounds")

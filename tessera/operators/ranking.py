@@ -51,24 +51,19 @@ def with_positions(df: DataFrame, order: Sequence[Column], pos_col: str = "pos")
     )
 
 
-def positions_in_files(df: DataFrame, file_col: str, order: Sequence[Column], group_cols: Sequence[str] = (),
-                       pos_col: str = "pos") -> DataFrame:
-    """Positions of rows read back from sorted part files, in file-name order then ``order``.
+def positions_in_files(lines: DataFrame, group_cols: Sequence[str] = (), pos_col: str = "pos") -> DataFrame:
+    """Positions of lines read back from files, in file-name order and then line order.
 
-    Each file is the output of one task, so numbering rows within a file is a bounded,
-    per-file window; file offsets come from a table with one row per file.
+    ``lines`` carries where a line was read: ``_file``, ``_start`` (of the file's split) and ``_line``, a number that
+    rises within a split. Lines are numbered per split, so no task handles more than one split's worth of
+    rows, and the numbering shows the order of the file, sorted or not.
     """
-    group = list(group_cols)
-    counts = df.groupBy(*group, file_col).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.withColumn(
-        "_offset",
-        F.coalesce(
-            F.sum("_n").over(Window.partitionBy(*group).orderBy(file_col).rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    ).drop("_n")
-    within = F.row_number().over(Window.partitionBy(*group, file_col).orderBy(*order))
-    numbered = df.withColumn("_within", within)
-    # One row per written file: bounded by the number of write tasks.
-    joined = numbered.join(F.broadcast(offsets), [*group, file_col])
-    return joined.withColumn(pos_col, (F.col("_offset") + F.col("_within")).cast("bigint")).drop("_offset", "_within")
+    group, split = list(group_cols), [*group_cols, "_file", "_start"]
+    counts = lines.groupBy(*split).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*group).orderBy("_file", "_start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*split, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    numbered = lines.withColumn("_within", F.row_number().over(Window.partitionBy(*split).orderBy("_line")))
+    # One row per split of the written files.
+    joined = numbered.join(F.broadcast(offsets), split)
+    return joined.withColumn(pos_col, (F.col("_offset") + F.col("_within")).cast("bigint")).drop(
+        "_offset", "_within", "_file", "_start", "_line")

@@ -49,17 +49,16 @@ def read_sorted_files(spark: SparkSession, path: str, key: str, cols: Sequence[s
                       group_cols: Sequence[str] = ()) -> DataFrame:
     """Rows of written ``key<TAB>...`` files with ``pos``: place in file-name then line order.
 
-    Lines within a file are sorted by key, so the place inside a file is the key order (rows
-    with equal keys are interchangeable). Empty trailing fields read back as null.
+    Empty trailing fields read back as null.
     """
     raw = spark.read.option("lineSep", "\n").text(path)
     parts = F.split(F.col("value"), "\t", -1)
     fields = [key, *cols]
     typed = [F.get(parts, 0).alias(key)] + [
         F.when(F.get(parts, i) != F.lit(""), F.get(parts, i)).alias(c) for i, c in enumerate(cols, start=1)]
-    df = raw.select(*[F.col(g) for g in group_cols], *typed, F.col("_metadata.file_name").alias("_file"))
-    ranked = positions_in_files(df, "_file", [F.col(f) for f in fields], group_cols)
-    return ranked.drop("_file")
+    df = raw.select(*[F.col(g) for g in group_cols], *typed, F.col("_metadata.file_name").alias("_file"),
+                    F.col("_metadata.file_block_start").alias("_start"), F.monotonically_increasing_id().alias("_line"))
+    return positions_in_files(df, group_cols)
 
 
 def key_split_points(df: DataFrame, key: str, n: int = 10, sample_target: int = SAMPLE_TARGET) -> DataFrame:

@@ -85,7 +85,7 @@ def write_blocked_by_host(ranked: DataFrame, path: str) -> None:
 
 def write_blocked_by_endpoint(ranked: DataFrame, path: str) -> None:
     """``src<TAB>n`` lines in rank order."""
-    sinks.write_sorted_single_file(ranked, path, sinks.join_fields(["src", "n"], "\t"), [F.col("pos")])
+    sinks.write_sorted_files(ranked, path, sinks.join_fields(["src", "n"], "\t"), [F.col("pos")])
 
 
 _FIRST_FOUR = ("CASE WHEN length({c}) - length(replace({c}, '.', '')) >= 4 "

@@ -182,7 +182,7 @@ def word_pair_ranked_as_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_ranked_pairs(ranked: DataFrame, path: str) -> None:
     """``n<TAB> w1 w2`` lines in rank order, one sorted listing."""
     line = F.concat(F.col("n").cast("string"), F.lit("\t "), F.col("w1"), F.lit(" "), F.col("w2"))
-    sinks.write_sorted_single_file(ranked, path, line, [F.col("pos")])
+    sinks.write_sorted_files(ranked, path, line, [F.col("pos")])
 
 
 def bigram_count(spark: SparkSession, data_dir: str) -> DataFrame:

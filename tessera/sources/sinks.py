@@ -54,10 +54,15 @@ def write_tuple_text(df: DataFrame, path: str, cols: Sequence[str | Column] | No
     write_lines(df.select(tuple_text(cols or df.columns).alias("value")), path, n_files)
 
 
+def write_sorted_files(df: DataFrame, path: str, line: Column, order: Sequence[Column]) -> None:
+    """Range-sorted part files: read in name order, their lines are in ``order``."""
+    df.orderBy(*order).select(line.alias("value")).write.mode("errorifexists").option("lineSep", "\n").text(path)
+
+
 def write_sorted_single_file(df: DataFrame, path: str, line: Column, order: Sequence[Column]) -> None:
     """One sorted part file, for small ranked reports that are read as one listing.
 
-    The global sort runs distributed; only the already sorted rows are merged into one writer.
+    A single task sorts and writes the file; longer lists belong into ``write_sorted_files``.
     """
     df.orderBy(*order).select(line.alias("value")).coalesce(1).write.mode("errorifexists").option(
         "lineSep", "\n").text(path)

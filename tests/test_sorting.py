@@ -125,3 +125,11 @@ def test_hot_repeated_row_spreads_over_ranges(spark, scratch_dir):
         keys += got
     assert keys == sorted(keys) and len(keys) == len(rows)
     assert max(sizes) < 2000
+
+
+def test_positions_follow_the_lines_of_the_files(spark, scratch_dir):
+    for i, keys in enumerate(["cab", "ba"]):
+        with open(os.path.join(scratch_dir, f"part-{i}"), "w") as f:
+            f.write("".join(f"{k}\n" for k in keys))
+    got = ops.read_sorted_files(spark, scratch_dir, "k").orderBy("pos").collect()
+    assert [(r.pos, r.k) for r in got] == list(enumerate("cabba", start=1))

@@ -58,3 +58,16 @@ def test_ranked_pairs_lines(spark, scratch_dir):
     out = os.path.join(scratch_dir, "pairs")
     text.write_ranked_pairs(text.ops.rank_pairs(counts, "text"), out)
     assert read_parts(out) == ["9\t a b", "100\t c d"]
+
+
+def test_ranked_endpoints_in_name_order(spark, scratch_dir):
+    from tessera.plans.netlogs import write_blocked_by_endpoint
+
+    ranked = spark.createDataFrame([(i, f"h{i:04}", 9_000 - i) for i in range(1, 3_000)], "pos long, src string, n long").repartition(8)
+    path = os.path.join(scratch_dir, "ranked")
+    write_blocked_by_endpoint(ranked, path)
+    lines = []
+    for name in sorted(n for n in os.listdir(path) if n.startswith("part-")):
+        with open(os.path.join(path, name)) as f:
+            lines += f.read().splitlines()
+    assert lines == [f"h{i:04}\t{9_000 - i}" for i in range(1, 3_000)]
