@@ -118,20 +118,36 @@ def two_hop_path_count(edges: DataFrame) -> DataFrame:
     return paths.groupBy(F.col("dst").alias("vertex")).agg((F.sum(F.col("c") * F.col("in_m"))).cast("bigint").alias("n_paths"))
 
 
-def citers_within_two_hops(edges: DataFrame) -> DataFrame:
-    """``(vertex, n_citers)``: distinct ``x != v`` with ``x -> v`` or ``x -> m -> v``."""
+def citers_within_two_hops(edges: DataFrame, cited: DataFrame | None = None) -> DataFrame:
+    """``(vertex, n_citers)``: distinct ``x != v`` with ``x -> v`` or ``x -> m -> v``.
+
+    With ``cited``, a table of distinct ``dst``, only these vertices ``v`` are counted.
+    """
     d = distinct_edges(edges)
-    a, b = d.alias("a"), d.alias("b")
+    last = d if cited is None else d.join(cited, "dst", "left_semi").select("src", "dst")
+    a, b = d.alias("a"), last.alias("b")
     two = a.join(b, F.col("a.dst") == F.col("b.src")).select(F.col("a.src").alias("x"), F.col("b.dst").alias("v"))
     two = two.where(F.col("x") != F.col("v"))
-    one = d.select(F.col("src").alias("x"), F.col("dst").alias("v"))
+    one = last.select(F.col("src").alias("x"), F.col("dst").alias("v"))
     pairs = one.unionByName(two).distinct()
     return pairs.groupBy(F.col("v").alias("vertex")).agg(F.count(F.lit(1)).cast("bigint").alias("n_citers"))
 
 
 def citation_significance(edges: DataFrame, k: int = 10) -> DataFrame:
-    """``(pos, vertex, n_citers)``: the ``k`` vertices cited by most papers within two hops."""
-    c = citers_within_two_hops(edges)
+    """``(pos, vertex, n_citers)``: the ``k`` vertices cited by most papers within two hops.
+
+    Degrees bound the number of citers from both sides: it is at most the in-degree of the vertex plus those of its
+    citers, and at least the larger of its in-degree and one less than that of any citer. Two-hop pairs are only listed
+    for vertices whose upper bound reaches the ``k``-th best lower bound; no other can be in the result.
+    """
+    d = hand_over(distinct_edges(edges), "citations")
+    indegree = hand_over(d.groupBy(F.col("dst").alias("src")).agg(F.count(F.lit(1)).alias("n")), "in-degrees")
+    n = F.coalesce("n", F.lit(0))
+    direct = F.count(F.lit(1))
+    bounds = hand_over(d.join(indegree, "src", "left").groupBy("dst").agg(
+        (direct + F.sum(n)).alias("most"), F.greatest(direct, F.max(n) - 1).alias("least")), "bounds")
+    needed = bounds.orderBy(F.desc("least")).limit(k).agg(F.min("least")).first()[0] or 0
+    c = citers_within_two_hops(d, bounds.where(F.col("most") >= needed).select("dst"))
     return top_k(c, [F.desc("n_citers"), F.asc("vertex")], k).select("pos", "vertex", "n_citers")
 
 
