@@ -3,6 +3,10 @@
 * ``word-count INPUT OUTPUT [--files N]``: count white-space tokens of the text files under
   INPUT and write ``word<TAB>n`` lines into N part files (default 2) under OUTPUT, which must
   not exist yet.
+* ``reports INPUT OUTPUT``: read the text folders ``books``, ``trace``, ``verdicts``, ``citations`` and ``repos``
+  under INPUT and write every text report to a folder of its own under OUTPUT.
+* ``audit-lines INPUT QUARANTINE``: print how many lines each text folder under INPUT holds and how many are
+  malformed (folders are named for their format, such as ``edge_list``); malformed lines are written to QUARANTINE.
 * ``run JOB DATA_DIR OUTPUT``: run a table job (see ``list``) over the Parquet tables in DATA_DIR
   and write its result as Parquet to OUTPUT, which must not exist yet.
 * ``list``: print the table jobs.
@@ -18,8 +22,11 @@ import inspect
 import sys
 from collections.abc import Callable
 
-from tessera.plans import files, graph, history, netlogs, sketches, sorting, tables, text
+from tessera.operators.line_audit import audit_lines
+from tessera.plans import files, graph, history, netlogs, reports, sketches, sorting, tables, text
 from tessera.session import build_session
+from tessera.sources.readers import WELL_FORMED
+from tessera.sources.sinks import read_lines
 
 PLAN_MODULES = [text, graph, history, netlogs, tables, sorting, files, sketches]
 
@@ -43,6 +50,12 @@ def main(argv: list[str] | None = None) -> int:
     wc.add_argument("input")
     wc.add_argument("output")
     wc.add_argument("--files", type=int, default=2)
+    report = sub.add_parser("reports")
+    report.add_argument("input")
+    report.add_argument("output")
+    audit = sub.add_parser("audit-lines")
+    audit.add_argument("input")
+    audit.add_argument("quarantine")
     run = sub.add_parser("run")
     run.add_argument("job")
     run.add_argument("data_dir")
@@ -65,6 +78,11 @@ def main(argv: list[str] | None = None) -> int:
     try:
         if args.command == "word-count":
             text.write_word_count(spark, args.input, args.output, n_files=args.files)
+        elif args.command == "reports":
+            folders = ("books", "trace", "verdicts", "citations", "repos")
+            reports.write_reports(*(read_lines(spark, f"{args.input}/{name}") for name in folders), args.output)
+        elif args.command == "audit-lines":
+            audit_lines(spark, {name: f"{args.input}/{name}" for name in WELL_FORMED}, args.quarantine).show(truncate=False)
         else:
             jobs = table_jobs()
             if args.job not in jobs:

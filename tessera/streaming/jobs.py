@@ -7,7 +7,7 @@ calling it again later (with the same checkpoint) continues from the recorded of
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,7 +29,7 @@ def run_word_count_stream(spark: SparkSession, source: str, schema: StructType,
 
 
 def word_count_table(spark: SparkSession, table: str) -> DataFrame:
-    return current_counts(spark, table, ["word"], "n", "word string, n bigint")
+    return current_counts(spark, table, ["word"], ["n"], "word string, n bigint")
 
 
 def run_citation_degree_stream(spark: SparkSession, source: str, schema: StructType, table: str, checkpoint: str) -> None:
@@ -41,7 +41,7 @@ def run_citation_degree_stream(spark: SparkSession, source: str, schema: StructT
 
 
 def citation_degree_table(spark: SparkSession, table: str) -> DataFrame:
-    return current_counts(spark, table, ["vertex"], "n_citations", "vertex bigint, n_citations bigint")
+    return current_counts(spark, table, ["vertex"], ["n_citations"], "vertex bigint, n_citations bigint")
 
 
 def _stream_log(spark: SparkSession, source: str, schema: StructType, verdicts: DataFrame) -> DataFrame:
@@ -77,4 +77,38 @@ def run_blocked_by_host_stream(spark: SparkSession, source: str, schema: StructT
 
 
 def blocked_by_host_table(spark: SparkSession, table: str) -> DataFrame:
-    return current_counts(spark, table, ["src_host"], "n", "src_host string, n bigint")
+    return current_counts(spark, table, ["src_host"], ["n"], "src_host string, n bigint")
+
+
+# How late a packet may arrive and still count. As packets stream in order of arrival, no later one can fall
+# into a window that ended this long before the newest capture time; the second covers packets on the limit.
+LATEST_ARRIVAL = "1 hour"
+WINDOW_STATE_KEPT = "3601 seconds"
+
+
+def _on_time() -> Column:
+    delay = F.col("arrived_at") - F.col("captured_at")
+    return F.coalesce((F.col("arrived_at") >= F.col("captured_at")) & (delay <= F.expr(f"interval {LATEST_ARRIVAL}")), F.lit(False))
+
+
+def run_traffic_window_stream(spark: SparkSession, source: str, schema: StructType, table: str, set_aside: str,
+                              checkpoint: str) -> None:
+    """Count packets and blocked packets per ten-minute window of capture and source host.
+
+    Packets must stream in order of ``arrived_at``; copies of a packet count once. Packets that arrive more than
+    an hour after their capture, or before it, go to the table ``set_aside`` instead.
+    """
+    packets = _source(spark, source, schema)
+    late = packets.where(~_on_time()).withWatermark("arrived_at", "1 second").dropDuplicatesWithinWatermark(["packet_id"])
+    (late.writeStream.format("parquet").option("path", set_aside).option("checkpointLocation", f"{checkpoint}/set-aside")
+     .outputMode("append").trigger(availableNow=True).start().awaitTermination())
+    counted = packets.where(_on_time()).withWatermark("captured_at", WINDOW_STATE_KEPT).dropDuplicatesWithinWatermark(["packet_id"])
+    counts = counted.groupBy(F.window("captured_at", "10 minutes").alias("w"), "src_host").agg(
+        F.count(F.lit(1)).alias("n_packets"), F.count_if(F.col("action") == "Blocked").alias("n_blocked"))
+    run_update_stream(counts.select(F.col("w.start").alias("window_start"), "src_host", "n_packets", "n_blocked"), table,
+                      f"{checkpoint}/windows")
+
+
+def traffic_window_table(spark: SparkSession, table: str) -> DataFrame:
+    return current_counts(spark, table, ["window_start", "src_host"], ["n_packets", "n_blocked"],
+                          "window_start timestamp, src_host string, n_packets bigint, n_blocked bigint")

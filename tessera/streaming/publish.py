@@ -32,8 +32,8 @@ def run_update_stream(agg: DataFrame, table_path: str, checkpoint_path: str, nam
     return query
 
 
-def current_counts(spark: SparkSession, table_path: str, keys: Sequence[str], value: str, schema: str) -> DataFrame:
-    """The latest published value per key: the row of the highest batch id."""
+def current_counts(spark: SparkSession, table_path: str, keys: Sequence[str], values: Sequence[str], schema: str) -> DataFrame:
+    """The latest published values per key: the row of the highest batch id."""
     try:
         log = spark.read.parquet(table_path)
     except AnalysisException as error:
@@ -41,4 +41,4 @@ def current_counts(spark: SparkSession, table_path: str, keys: Sequence[str], va
             raise
         return spark.createDataFrame([], schema)
     latest = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("batch_id")))
-    return log.select(*keys, value, latest.alias("_r")).where(F.col("_r") == 1).drop("_r")
+    return log.select(*keys, *values, latest.alias("_r")).where(F.col("_r") == 1).drop("_r")

@@ -45,10 +45,32 @@ def test_firewall_log_stream_is_exactly_once(spark, scratch_dir):
 def test_only_a_missing_table_reads_as_empty(spark, scratch_dir):
     from tessera.streaming.publish import current_counts
 
-    assert current_counts(spark, os.path.join(scratch_dir, "none"), ["k"], "n", "k string, n long").isEmpty()
+    assert current_counts(spark, os.path.join(scratch_dir, "none"), ["k"], ["n"], "k string, n long").isEmpty()
     broken = os.path.join(scratch_dir, "broken", "batch_id=0")
     os.makedirs(broken)
     with open(os.path.join(broken, "part-0.parquet"), "w") as f:
         f.write("not a parquet file")
     with pytest.raises(Exception, match="parquet|FAILED_READ"):
-        current_counts(spark, os.path.dirname(broken), ["k"], "n", "k string, n long").collect()
+        current_counts(spark, os.path.dirname(broken), ["k"], ["n"], "k string, n long").collect()
+
+
+def test_traffic_windows_count_copies_once_and_set_late_packets_aside(spark, scratch_dir):
+    source, table, late, ckpt = (os.path.join(scratch_dir, x) for x in ("src", "table", "late", "ckpt"))
+    columns = "packet_id bigint, captured_at string, arrived_at string, src_host string, action string"
+    day = "2026-03-01 "
+    chunks = [
+        [(1, "10:00:00", "10:00:01", "h", "Blocked"), (2, "10:09:59", "10:10:02", "h", "blocked"), (2, "10:09:59", "10:10:02", "h", "blocked"),
+         (3, "10:20:00", "10:15:00", "h", None), (4, "11:00:00", "11:00:00", "h", "Allowed")],
+        # Packet 4 is delivered again after a restart; packet 5 is exactly one hour late, packet 6 longer.
+        [(4, "11:00:00", "11:00:00", "h", "Allowed"), (5, "10:00:00", "11:00:00", "h", "Blocked"), (6, "10:00:00", "11:00:01", "h", "Blocked")],
+        [(7, "13:00:00", "13:00:00", "g", "Blocked")],
+    ]
+    for i, rows in enumerate(chunks):
+        packets = spark.createDataFrame([(p, day + c, day + a, h, x) for p, c, a, h, x in rows], columns).selectExpr(
+            "packet_id", "timestamp(captured_at) captured_at", "timestamp(arrived_at) arrived_at", "src_host", "action")
+        packets.write.parquet(os.path.join(source, f"c{i}"))
+        for _ in range(2):
+            jobs.run_traffic_window_stream(spark, source + "/*", packets.schema, table, late, ckpt)
+    got = {(f"{r.window_start:%H:%M}", r.src_host): (r.n_packets, r.n_blocked) for r in jobs.traffic_window_table(spark, table).collect()}
+    assert got == {("10:00", "h"): (3, 2), ("11:00", "h"): (1, 0), ("13:00", "g"): (1, 1)}
+    assert sorted(r.packet_id for r in spark.read.parquet(late).collect()) == [3, 6]
