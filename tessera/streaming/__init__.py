@@ -4,5 +4,5 @@ Sources are folders that receive new Parquet files. Counts live in the streaming
 under the query's checkpoint location, so a stopped job resumes where it left off and counts
 every input row once. Updated counts are published per micro-batch into a changelog table
 (one folder per batch id, overwritten if the batch is replayed); ``current_counts`` reads the
-latest count per key from it.
+latest count per key from it. Now and then a batch holds the whole table, so reading stays cheap.
 """

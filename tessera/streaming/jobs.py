@@ -25,7 +25,7 @@ def run_word_count_stream(spark: SparkSession, source: str, schema: StructType,
     """Count white-space tokens of the ``line`` column of new files under ``source``."""
     lines = _source(spark, source, schema)
     counts = lines.select(F.explode(whitespace_tokens(F.col("line"))).alias("word")).groupBy("word").count()
-    run_update_stream(counts.withColumnRenamed("count", "n"), table, checkpoint)
+    run_update_stream(counts.withColumnRenamed("count", "n"), ["word"], table, checkpoint)
 
 
 def word_count_table(spark: SparkSession, table: str) -> DataFrame:
@@ -37,7 +37,7 @@ def run_citation_degree_stream(spark: SparkSession, source: str, schema: StructT
     rows = _source(spark, source, schema)
     edges = rows.where(F.col("dst").isNotNull() & (F.col("src") != F.col("dst")))
     counts = edges.groupBy(F.col("dst").alias("vertex")).agg(F.count(F.lit(1)).alias("n_citations"))
-    run_update_stream(counts, table, checkpoint)
+    run_update_stream(counts, ["vertex"], table, checkpoint)
 
 
 def citation_degree_table(spark: SparkSession, table: str) -> DataFrame:
@@ -73,7 +73,7 @@ def run_blocked_by_host_stream(spark: SparkSession, source: str, schema: StructT
     """Keep blocked-packet log rows per source host (first four dotted parts) current."""
     log = _stream_log(spark, source, schema, verdicts)
     counts = log.groupBy(first_four_parts(F.col("src")).alias("src_host")).agg(F.count(F.lit(1)).alias("n"))
-    run_update_stream(counts, table, checkpoint)
+    run_update_stream(counts, ["src_host"], table, checkpoint)
 
 
 def blocked_by_host_table(spark: SparkSession, table: str) -> DataFrame:
@@ -105,8 +105,8 @@ def run_traffic_window_stream(spark: SparkSession, source: str, schema: StructTy
     counted = packets.where(_on_time()).withWatermark("captured_at", WINDOW_STATE_KEPT).dropDuplicatesWithinWatermark(["packet_id"])
     counts = counted.groupBy(F.window("captured_at", "10 minutes").alias("w"), "src_host").agg(
         F.count(F.lit(1)).alias("n_packets"), F.count_if(F.col("action") == "Blocked").alias("n_blocked"))
-    run_update_stream(counts.select(F.col("w.start").alias("window_start"), "src_host", "n_packets", "n_blocked"), table,
-                      f"{checkpoint}/windows")
+    run_update_stream(counts.select(F.col("w.start").alias("window_start"), "src_host", "n_packets", "n_blocked"),
+                      ["window_start", "src_host"], table, f"{checkpoint}/windows")
 
 
 def traffic_window_table(spark: SparkSession, table: str) -> DataFrame:

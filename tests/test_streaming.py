@@ -74,3 +74,23 @@ def test_traffic_windows_count_copies_once_and_set_late_packets_aside(spark, scr
     got = {(f"{r.window_start:%H:%M}", r.src_host): (r.n_packets, r.n_blocked) for r in jobs.traffic_window_table(spark, table).collect()}
     assert got == {("10:00", "h"): (3, 2), ("11:00", "h"): (1, 0), ("13:00", "g"): (1, 1)}
     assert sorted(r.packet_id for r in spark.read.parquet(late).collect()) == [3, 6]
+
+
+def test_snapshots_replace_older_batches(spark, scratch_dir):
+    from tessera.streaming.publish import changelog_writer, current_counts
+
+    table = os.path.join(scratch_dir, "log")
+    write = changelog_writer(table, ["k"])
+    for batch in (0, 17, 18, 19, 19, 20):  # batch 19 is replayed
+        rows = [(f"only{batch}", 1), ("all", batch)]
+        write(spark.createDataFrame(rows, "k string, n bigint"), batch)
+    expected = {"all": 20, **{f"only{b}": 1 for b in (0, 17, 18, 19, 20)}}
+
+    def read(path):
+        return {r.k: r.n for r in current_counts(spark, path, ["k"], ["n"], "k string, n bigint").collect()}
+
+    assert read(table) == expected
+    newer = os.path.join(scratch_dir, "newer")
+    for batch in (19, 20):
+        spark.read.parquet(f"{table}/batch_id={batch}").write.parquet(f"{newer}/batch_id={batch}")
+    assert read(newer) == expected
