@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from tessera.llm.chunks import CHUNK_CHARS, OVERLAP_CHARS, by_length, chunk_rows
+from tessera.llm.chunks import CHUNK_CHARS, OVERLAP_CHARS, by_length, chunk_rows, with_results
 
 # Contractions, words, numbers and symbols with one leading space, and runs of white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -127,7 +127,7 @@ def encode(docs: DataFrame, ranks_path: str, text_col: str = "text", chunk: int
     pieces = chunk_rows(long, text_col, chunk, overlap).withColumn("e", piece("piece", F.col("no") * chunk))
     ids = pieces.groupBy("_text_key").agg(F.array_sort(F.collect_list(F.struct("no", "piece", "e"))).alias("pieces")).select(
         "_text_key", stitched("pieces").alias("ids"))
-    return short.withColumn("ids", whole.asNondeterministic()(text_col)).unionByName(long.join(ids, "_text_key").drop("_text_key"))
+    return short.withColumn("ids", whole.asNondeterministic()(text_col)).unionByName(with_results(long, ids))
 
 
 def _python_lists(lists: pa.ListArray) -> Iterator[list[int]]:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.batches import in_text_batches
+from tessera.session import hand_over
 
 CHUNK_CHARS = 32_768
 OVERLAP_CHARS = 1_024
@@ -29,3 +30,12 @@ def chunk_rows(long_docs: DataFrame, text_col: str, chunk: int, overlap: int) ->
         .select("_text_key", "no", F.substring(text_col, F.col("start") + 1, F.lit(chunk + overlap)).alias("piece"))
         .groupBy("_text_key", "no").agg(F.first("piece").alias("piece"))
     )
+
+
+def with_results(long_docs: DataFrame, results: DataFrame) -> DataFrame:
+    """``long_docs`` with the columns of ``results``, which has one row per ``_text_key``.
+
+    The results are stored first: Spark splits a join partition full of copies of one text only if the other
+    side is not itself grouped by the join key.
+    """
+    return long_docs.join(hand_over(results, "long-texts"), "_text_key").drop("_text_key")

@@ -159,10 +159,12 @@ def compare_with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     ranged = in_text_batches(docs).select(F.col(id_col).alias("id"), _packed(F.col(text_col).cast("binary")).alias("text")).repartitionByRange("id").sortWithinPartitions("id", "text")
     found = hand_over(ranged.mapInArrow(neighbours, ddl), "phrases")
     # At most two rows per range: its first document follows the last one of the range before.
+    # Only the numbers of the ranges are put in order in one place; their texts are joined.
     ranges = Window.orderBy("part")
-    firsts = found.where("edge = 'first'").select(
-        "part", F.coalesce(F.lead("text").over(ranges), F.first("text").over(ranges)).alias("following"))
-    lasts = found.where("edge = 'last'").select("id", "text", "part").join(firsts, "part").select("id", "text", "following")
+    firsts = found.where("edge = 'first'")
+    order = firsts.select("part", F.coalesce(F.lead("part").over(ranges), F.first("part").over(ranges)).alias("next"))
+    lasts = (found.where("edge = 'last'").select("id", "text", "part").join(order, "part")
+             .join(firsts.select(F.col("part").alias("next"), F.col("text").alias("following")), "next").select("id", "text", "following"))
     result = found.where("edge is null").unionByName(lasts.mapInArrow(ends, ddl))
     return result.select(
         F.col("id").alias(id_col), "n_chars", *(F.lower(F.hex(c)).alias(c) for c in ("edited_sha256", "fingerprint", "edited_fingerprint")),

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from tessera.llm.chunks import CHUNK_CHARS, by_length, chunk_rows
+from tessera.llm.chunks import CHUNK_CHARS, by_length, chunk_rows, with_results
 
 COMPILED_PATHS = 400_000  # paths that a task keeps; beyond, it starts compiling anew
 TEXTS_AT_ONCE = 500
@@ -145,4 +145,4 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, text_col: str = "text", c
     maps = chunk_rows(long, text_col, chunk, overlap=0).select("_text_key", "no", state_map("piece").alias("map"))
     totals = maps.groupBy("_text_key").agg(F.array_sort(F.collect_list(F.struct("no", "map"))).alias("maps")).select(
         "_text_key", scanned("maps").alias("n_tokens"))
-    return short.withColumn("n_tokens", whole(text_col)).unionByName(long.join(totals, "_text_key").drop("_text_key"))
+    return short.withColumn("n_tokens", whole(text_col)).unionByName(with_results(long, totals))
