@@ -175,7 +175,7 @@ def word_pair_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_pair_ranked_as_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``(pos, n, w1, w2)`` with counts compared as decimal text, as the original job sorted."""
+    """``(pos, n, w1, w2)`` with counts compared as decimal text, so that 9 ranks above 10."""
     return ops.rank_pairs(_pair_counts_round_one(spark, data_dir), "text")
 
 
