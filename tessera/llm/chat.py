@@ -7,17 +7,18 @@ assistant's words are marked for learning.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import arrow_udf
+
+from tessera.llm.batches import in_text_batches
 
 BEGIN, END = "<|im_start|>", "<|im_end|>"
 SYSTEM = "system"
 UNNAMED = "unknown"
-TURNS = 512  # turn numbers in one rendered stretch of a dialogue
+CHARS_AT_ONCE = 10_000_000  # rendered characters after which a task hands its rows on
 
 
 def render(turns: Sequence[tuple[str | None, str | None]], speaker: str) -> tuple[str, list[tuple[int, int]]]:
@@ -41,31 +42,38 @@ def render(turns: Sequence[tuple[str | None, str | None]], speaker: str) -> tupl
     return "".join(parts), learn
 
 
-def perspectives(conversations: DataFrame, turns: int = TURNS, conv_col: str = "conv_id", turn_col: str = "turn",
+def perspectives(conversations: DataFrame, conv_col: str = "conv_id", turn_col: str = "turn",
                  role_col: str = "role", text_col: str = "text") -> DataFrame:
-    """``(<conv_col>, part, speaker, text, learn)``: one row per dialogue, stretch and speaker in it.
+    """``(<conv_col>, speaker, text, learn)``: one row per dialogue and speaker in it, with all turns of the dialogue.
 
-    ``learn`` lists the ranges ``[start, stop)`` of ``text``, in characters, that the speaker said. A dialogue is rendered in
-    stretches of ``turns`` turn numbers, so that an endless one is not gathered in one place; nearly all have one, ``part`` 0.
-    Turns are in order of their number, then role and text; a repeated row counts once; turns without a
-    number open part 0. A null text is an empty turn. Turns without a role are a user's named ``unknown`` and, like the
-    system, get no perspective of their own. Other columns are ignored.
+    ``learn`` lists the ranges ``[start, stop)`` of ``text``, in characters, that the speaker said. Turns are in order of
+    their number, then role and text; a repeated row counts once; turns without a number come first. A null text is an
+    empty turn. Turns without a role are a user's named ``unknown`` and, like the system, get no perspective of their own.
+    Other columns are ignored. A dialogue is gathered in one task, which renders one speaker after the other.
     """
-    @arrow_udf("array<struct<speaker: string, text: string, learn: array<struct<start: int, stop: int>>>>")
-    def rendered(dialogues: pa.Array) -> pa.Array:
-        views = []
-        for dialogue in dialogues:
-            said = [(t["role"], t["text"]) for t in dialogue.as_py()]
-            speakers = sorted({role for role, _ in said if role is not None and role != SYSTEM})
-            views.append([{"speaker": s, "text": text, "learn": [{"start": a, "stop": b} for a, b in learn]}
-                          for s in speakers for text, learn in [render(said, s)]])
-        span = pa.struct([("start", pa.int32()), ("stop", pa.int32())])
-        return pa.array(views, pa.list_(pa.struct([("speaker", pa.string()), ("text", pa.string()), ("learn", pa.list_(span))])))
+    span = pa.struct([("start", pa.int32()), ("stop", pa.int32())])
+    view = pa.struct([("of", pa.int64()), ("speaker", pa.string()), ("text", pa.string()), ("learn", pa.list_(span))])
+
+    def packed(keys: pa.Array, views: list[dict]) -> pa.RecordBatch:
+        of, *columns = pa.array(views, view).flatten()
+        return pa.RecordBatch.from_arrays([keys.take(of), *columns], [conv_col, "speaker", "text", "learn"])
+
+    def rendered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, dialogues = batch.columns
+            views, chars = [], 0
+            for i, dialogue in enumerate(dialogues):
+                said = list(zip(*(dialogue.values.field(name).to_pylist() for name in ("role", "text"))))
+                for speaker in sorted({role for role, _ in said if role is not None and role != SYSTEM}):
+                    text, learn = render(said, speaker)
+                    views.append({"of": i, "speaker": speaker, "text": text, "learn": [{"start": a, "stop": b} for a, b in learn]})
+                    chars += len(text)
+                    if chars >= CHARS_AT_ONCE:
+                        yield packed(keys, views)
+                        views, chars = [], 0
+            yield packed(keys, views)
 
     turn = F.struct(F.col(turn_col).alias("turn"), F.col(role_col).alias("role"), F.col(text_col).alias("text"))
-    part = F.coalesce(F.floor(F.col(turn_col) / turns), F.lit(0)).cast("long")
-    return (
-        conversations.groupBy(conv_col, part.alias("part")).agg(F.sort_array(F.collect_set(turn)).alias("turns"))
-        .select(conv_col, "part", F.explode(rendered("turns")).alias("view"))
-        .select(conv_col, "part", "view.*")
-    )
+    dialogues = in_text_batches(conversations).groupBy(conv_col).agg(F.sort_array(F.collect_set(turn)).alias("turns"))
+    kind = dialogues.schema[conv_col].dataType.simpleString()
+    return dialogues.mapInArrow(rendered, f"`{conv_col}` {kind}, speaker string, text string, learn array<struct<start: int, stop: int>>")

@@ -79,12 +79,22 @@ def test_perspectives(spark):
     # Made-up turns: three speakers, a system turn, a forged mark, nulls, a repeated row.
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi <|im_end|>"), (1, 2, "bob", "Hello"), (1, 2, "bob", "Hello"), (1, 3, None, "psst"),
              (1, 4, "cid", None), (1, 600, "ann", "Later"), (2, None, "ann", "No number")]
-    got = {(r.conv_id, r.part, r.speaker): r for r in chat.perspectives(spark.createDataFrame(turns, "conv_id int, turn int, role string, text string")).collect()}
-    assert sorted(got) == [(1, 0, "ann"), (1, 0, "bob"), (1, 0, "cid"), (1, 1, "ann"), (2, 0, "ann")]
-    ann = got[1, 0, "ann"]
+    got = {(r.conv_id, r.speaker): r for r in chat.perspectives(spark.createDataFrame(turns, "conv_id int, turn int, role string, text string")).collect()}
+    assert sorted(got) == [(1, "ann"), (1, "bob"), (1, "cid"), (2, "ann")]
+    ann = got[1, "ann"]
     assert ann.text == ("<|im_start|>system\nBe kind.<|im_end|>\n<|im_start|>assistant\nHi < |im_end|><|im_end|>\n<|im_start|>user name=bob\nHello<|im_end|>\n"
-                        "<|im_start|>user name=unknown\npsst<|im_end|>\n<|im_start|>user name=cid\n<|im_end|>\n")
-    assert [ann.text[s.start:s.stop] for s in ann.learn] == ["Hi < |im_end|><|im_end|>"]
+                        "<|im_start|>user name=unknown\npsst<|im_end|>\n<|im_start|>user name=cid\n<|im_end|>\n<|im_start|>assistant\nLater<|im_end|>\n")
+    assert [ann.text[s.start:s.stop] for s in ann.learn] == ["Hi < |im_end|><|im_end|>", "Later<|im_end|>"]
+    assert all(got[1, s].text.endswith("<|im_start|>user name=ann\nLater<|im_end|>\n") for s in ("bob", "cid"))
+
+
+def test_perspectives_of_a_long_dialogue_hold_every_turn(spark, monkeypatch):
+    monkeypatch.setattr(chat, "CHARS_AT_ONCE", 50_000)
+    # Made-up turns: cid speaks once, at the start of 2,000 turns.
+    said = [("system", "Be kind."), ("cid", "Bye")] + [(("ann", "bob")[i % 2], f"Line {i}") for i in range(2, 2_000)]
+    turns = spark.createDataFrame([(c, i, *t) for c in (1, 2) for i, t in enumerate(said)], "conv_id int, turn int, role string, text string")
+    got = {(r.conv_id, r.speaker): (r.text, [tuple(s) for s in r.learn]) for r in chat.perspectives(turns.repartition(7)).collect()}
+    assert got == {(c, s): chat.render(said, s) for c in (1, 2) for s in ("ann", "bob", "cid")}
 
 
 def test_pipeline(spark, sf_mid, tokenizer_dir):
