@@ -185,6 +185,18 @@ def test_triangle_estimates_within_five_percent(spark, data_root):
     e.unpersist()
 
 
+def test_triangle_samples_grow_until_enough_wedges_are_closed(spark):
+    # No wedge between two sides is closed, so the first samples find next to none of the ten triangles.
+    sides = [(a, b) for a in range(60) for b in range(100, 160)]
+    few = sides + [(k + i, k + (i + 1) % 3) for k in range(1_000, 1_100, 10) for i in range(3)]
+    assert sketches.approx_triangle_count(edges_df(spark, few), wedges=10_000).first().n_triangles_est == 10
+    assert sketches.approx_triangle_count(edges_df(spark, sides), wedges=10_000).first().n_triangles_est == 0
+    full = edges_df(spark, [(a, b) for a in range(100) for b in range(a)]).persist()
+    for seed in range(5):
+        assert sketches.approx_triangle_count(full, wedges=100, seed=seed).first().n_triangles_est == pytest.approx(161_700, rel=0.05)
+    full.unpersist()
+
+
 def test_wedges_of_huge_degrees_are_exact(spark, monkeypatch):
     hubs = spark.createDataFrame([(1, 200_000_003), (2, 4_000_000_000)], "vertex long, degree long")
     monkeypatch.setattr(g, "undirected_degrees", lambda und: hubs)
