@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import byte_bpe, chat, exact_dedup, html_text, language_id, mixing, phrase_fingerprint, quality, simhash, token_counts
+from tessera.llm import byte_bpe, chat, exact_dedup, html_text, language_id, line_dedup, mixing, phrase_fingerprint, quality, simhash, token_counts
 from tessera.sources.tables import load
 
 CONTEXT_TOKENS = 2048
@@ -89,3 +89,10 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes of every document, with the target of its source."""
     return mixing.copies_to_mix(load(spark, data_dir, "documents")).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document, as a digest, once lines of three or more documents stay only in the last of them."""
+    docs = load(spark, data_dir, "documents").select("doc_id", "text")
+    left = line_dedup.without_repeated_lines(docs, line_dedup.build(docs, min_docs=3, min_chars=20))
+    return left.select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
