@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import numpy as np
 
 # Never text of a page: code, metadata and the contents of controls.
 NO_TEXT = {"script", "style", "noscript", "template", "head", "title", "textarea", "select", "datalist", "iframe", "object", "svg", "canvas"}
+# What may stand in a head; anything else ends one that isn't closed.
+IN_HEAD = {"base", "link", "meta", "title", "style", "script", "noscript", "template"}
+# Text that belongs to a form; it ends at the next block at the latest, so that one that isn't closed hides nothing else.
+CONTROLS = {"button", "label", "option", "output", "legend"}
 BLOCKS = {
     "html", "body", "main", "article", "section", "div", "p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "li", "dl", "dt", "dd",
     "table", "thead", "tbody", "tfoot", "tr", "td", "th", "caption", "blockquote", "pre", "figure", "figcaption", "address", "details",
@@ -58,6 +63,8 @@ class Page(HTMLParser):
         self.tags, self.parents, self.hints, self.marks = ["root"], [-1], [frozenset()], [None]
         self.runs: list[tuple[int, str, int]] = []  # node, text, characters inside links
         self._open, self._hidden, self._link = [0], [], False
+        self._open_tags: Counter[str] = Counter()
+        self._control = ""
         self._text: list[str] = []
         self._linked = 0
         self.feed(html)
@@ -66,16 +73,30 @@ class Page(HTMLParser):
 
     def _flush(self) -> None:
         if text := " ".join("".join(self._text).split()):
-            self.runs.append((self._open[-1], text, min(self._linked, len(text))))
-        self._text, self._linked, self._link = [], 0, False
+            node = self._open[-1]
+            if not node:  # text outside all elements is judged like a paragraph of its own
+                node = self._add("p", 0, frozenset(), None)
+            self.runs.append((node, text, min(self._linked, len(text))))
+        self._text, self._linked, self._link, self._control = [], 0, False, ""
+
+    def _add(self, tag: str, parent: int, hints: frozenset[int], mark: str | None) -> int:
+        self.tags.append(tag)
+        self.parents.append(parent)
+        self.hints.append(hints)
+        self.marks.append(mark)
+        return len(self.tags) - 1
+
+    def _close(self) -> str:
+        """End the innermost element and tell its tag."""
+        tag = self.tags[self._open.pop()]
+        self._open_tags[tag] -= 1
+        return tag
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self._hidden == ["head"] and tag not in IN_HEAD:
+            self._hidden = []
         if self._hidden:
-            if tag == self._hidden[-1]:
-                self._hidden.append(tag)
-            elif self._hidden == ["head"] and tag == "body":  # an unclosed head
-                self._hidden = []
-            elif self._hidden == ["head"] and tag in NO_TEXT:
+            if tag == self._hidden[-1] or self._hidden == ["head"] and tag in NO_TEXT:
                 self._hidden.append(tag)
         if self._hidden:
             return
@@ -83,6 +104,8 @@ class Page(HTMLParser):
             self._hidden.append(tag)
         elif tag == "a":
             self._link = True
+        elif tag in CONTROLS:
+            self._control = tag
         elif tag in SPACES:
             self._text.append(" ")
         elif tag in RULES:
@@ -90,15 +113,13 @@ class Page(HTMLParser):
         elif tag in BLOCKS:
             self._flush()
             while self.tags[self._open[-1]] in ENDS.get(tag, {"p"} if tag not in ("html", "body") else ()):
-                self._open.pop()
+                self._close()
             values = dict(attrs)
             words = TOKEN.findall(" ".join(filter(None, (values.get("class"), values.get("id"), values.get("role")))))
             hints = {KIND_OF[w.lower()] for w in words if w.lower() in KIND_OF}
-            self.hints.append(frozenset(hints | {TAG_KIND[tag]} if tag in TAG_KIND else hints))
-            self.tags.append(tag)
-            self.parents.append(self._open[-1])
-            self.marks.append(values.get("data-mark"))
-            self._open.append(len(self.tags) - 1)
+            hints = frozenset(hints | {TAG_KIND[tag]} if tag in TAG_KIND else hints)
+            self._open.append(self._add(tag, self._open[-1], hints, values.get("data-mark")))
+            self._open_tags[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -111,13 +132,17 @@ class Page(HTMLParser):
                 self._hidden.pop()
         elif tag == "a":
             self._link = False
-        elif tag in BLOCKS and any(self.tags[i] == tag for i in self._open):
+        elif tag == self._control:
+            self._control = ""
+        elif self._open_tags[tag]:
             self._flush()
-            while self.tags[self._open.pop()] != tag:
+            while self._close() != tag:
                 pass
 
     def handle_data(self, data: str) -> None:
-        if not self._hidden:
+        if self._hidden == ["head"] and data.strip():
+            self._hidden = []
+        if not self._hidden and not self._control:
             self._text.append(data)
             if self._link:
                 self._linked += len(data.strip())

@@ -108,6 +108,8 @@ def main_text(html: str, trees: Trees) -> str:
     if not page.runs:
         return ""
     inside = decode(page.parents, trees.margin(page.features()))
+    if all(tag == "p" for tag in page.tags[1:]):  # nothing but paragraphs: no page furniture that they could be told from
+        inside[:] = True
     return "\n".join(text for node, text, _ in page.runs if inside[node])
 
 

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import html
 import re
+import time
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from tessera.llm import html_text, jobs, language_id, quality
@@ -89,6 +92,41 @@ def test_main_text_of_small_pages(trees, source, expected):
     assert html_text.main_text(source, trees) == expected
 
 
+PROSE = "<h1>A title</h1><p>The first paragraph, long enough to be one.</p><p>And a second one, which ends the article.</p>"
+
+
+@pytest.mark.parametrize("start", ["<head><title>x</title>", "<html><head><meta charset=utf-8><title>x</title><style>p{}</style>", "<head><script>a()</script></head>", ""])
+def test_no_page_is_lost_without_optional_tags(trees, start):
+    assert html_text.main_text(start + PROSE, trees).split("\n") == re.findall(r">([^<>]+)</(?:h1|p)>", PROSE)
+
+
+def test_text_after_an_unclosed_head(trees):
+    assert html_text.main_text("<head><title>x</title>text", trees) == "text"
+
+
+def test_controls_are_no_text(trees):
+    source = f"<button>Share</button><label>Your name</label> {PROSE}<button>Send<p>The last paragraph, after a button that isn't closed.</p>"
+    text = html_text.main_text(source, trees)
+    assert text.endswith("isn't closed.") and "Share" not in text and "name" not in text and "Send" not in text
+
+
+def test_stray_end_tags_take_no_time(trees):
+    start = time.perf_counter()
+    Page("<div>" * 20_000 + "text" + "</p></li>" * 20_000)
+    assert time.perf_counter() - start < 2
+
+
+def test_margins_equal_the_predictions_of_the_model(spark):
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(400, 5))
+    rows = spark.createDataFrame([(float(r[0] * r[1] > r[2]), r.tolist()) for r in x], "label double, x array<double>").select(
+        "label", array_to_vector("x").alias("features"))
+    model = GBTClassifier(maxIter=6, maxDepth=html_text.DEPTH).fit(rows)
+    margins = html_text.Trees.of(model).margin(x)
+    assert [float(m > 0) for m in margins] == [r.prediction for r in model.transform(rows).collect()]
+    assert margins == pytest.approx([r.rawPrediction[1] for r in model.transform(rows).collect()])
+
+
 def test_decoding_keeps_parents():
     inside = html_text.decode([-1, 0, 1, 1, 0, 4], np.array([0, -1, 3, -2, -5, 1.0]))
     assert inside.tolist() == [True, True, True, False, False, False]
