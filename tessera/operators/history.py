@@ -36,16 +36,20 @@ def citation_ages(edges: DataFrame, papers: DataFrame) -> DataFrame:
     return ages.groupBy("year").agg(F.sum("n").alias("n_citations"), reversed_.alias("n_reversed"), median.alias("median_age"))
 
 
-def related_papers(edges: DataFrame, k: int = 10) -> DataFrame:
-    """``(vertex, pos, related, n_citers)``: the ``k`` papers most often cited together with each paper.
+def co_cited_pairs(edges: DataFrame) -> DataFrame:
+    """``(a, b, n_citers)`` with ``a < b``: how many papers cite both.
 
     Work follows the reference lists, not the citation counts: each citing paper contributes the pairs
     of its own references.
     """
     e = distinct_edges(edges)
     pairs = e.select("src", F.col("dst").alias("a")).join(e.select("src", F.col("dst").alias("b")), "src").where("a < b")
-    counted = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n_citers"))
-    both = counted.select("n_citers", F.explode(F.array(
+    return pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n_citers"))
+
+
+def related_papers(edges: DataFrame, k: int = 10) -> DataFrame:
+    """``(vertex, pos, related, n_citers)``: the ``k`` papers most often cited together with each paper."""
+    both = co_cited_pairs(edges).select("n_citers", F.explode(F.array(
         F.struct(F.col("a").alias("vertex"), F.col("b").alias("related")), F.struct(F.col("b").alias("vertex"), F.col("a").alias("related")))).alias("p"))
     place = F.row_number().over(Window.partitionBy("vertex").orderBy(F.desc("n_citers"), "related"))
     return both.select("p.*", "n_citers").withColumn("pos", place).where(F.col("pos") <= k).select("vertex", "pos", "related", "n_citers")

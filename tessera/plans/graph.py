@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import graph as g
-from tessera.operators import iterative
+from tessera.operators import cores, iterative, reach
 from tessera.sources import sinks
 from tessera.sources.tables import load
 
@@ -87,6 +87,21 @@ def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return iterative.connected_components(edges(spark, data_dir))
 
 
+def citation_cycle_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Papers that cite each other in circles, which the order of publication should rule out."""
+    return reach.cycle_groups(edges(spark, data_dir))
+
+
+def paper_core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How deep each paper lies in the densely linked core of the literature."""
+    return cores.core_numbers(edges(spark, data_dir))
+
+
+def citation_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About how much later work builds on each paper, directly or through other papers."""
+    return reach.citation_reach(edges(spark, data_dir))
+
+
 def write_vertex_counts(counts: DataFrame, path: str) -> None:
     """``vertex<TAB>count`` lines, e.g. for two-hop paths or triangles per vertex."""
     sinks.write_tsv(counts, path)
@@ -208,3 +223,12 @@ SELECT tv.vertex, coalesce(d.in_degree, 0)::BIGINT AS in_degree, coalesce(d.out_
        coalesce(d.n_neighbors, 0)::BIGINT AS n_neighbors, coalesce(p.n_paths, 0)::BIGINT AS n_paths, tv.n_triangles
 FROM tv LEFT JOIN d ON tv.vertex = d.vertex LEFT JOIN p ON tv.vertex = p.vertex
 """
+
+# All pairs of papers that chains of citations join; only for small graphs.
+CITATION_CYCLE_GROUPS_SQL = f"""
+WITH RECURSIVE e AS (SELECT DISTINCT src, dst FROM {_E}),
+t AS (SELECT src, dst FROM e UNION SELECT t.src, e.dst FROM t JOIN e ON t.dst = e.src),
+g AS (SELECT a.src AS vertex, least(a.src, min(a.dst)) AS cycle_group FROM t a JOIN t b ON a.src = b.dst AND a.dst = b.src
+      WHERE a.src <> a.dst GROUP BY a.src)
+SELECT vertex, cycle_group, count(*) OVER (PARTITION BY cycle_group) AS n_papers FROM g
+"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tessera.operators import clusters
 from tessera.operators import history as ops
 from tessera.plans.graph import edges
 from tessera.sources.tables import load
@@ -45,3 +46,8 @@ p AS (SELECT a.dst AS vertex, b.dst AS related, count(*) AS n_citers FROM e a JO
 SELECT vertex, (row_number() OVER w)::INTEGER AS pos, related, n_citers FROM p
 WINDOW w AS (PARTITION BY vertex ORDER BY n_citers DESC, related) QUALIFY pos <= 10
 """
+
+
+def co_cited_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reading lists per topic: papers that were cited together three times or more."""
+    return clusters.co_cited_clusters(edges(spark, data_dir))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import netlogs as ops
+from tessera.operators import scans
 from tessera.session import new_output_dir
 from tessera.sources import readers, sinks
 from tessera.sources.tables import load
@@ -176,3 +177,35 @@ s AS (SELECT *, sum(new::INTEGER) OVER (PARTITION BY src_host ORDER BY captured_
 SELECT src_host, min(captured_at) AT TIME ZONE 'UTC' AS started_at, max(captured_at) AT TIME ZONE 'UTC' AS ended_at, count(*) AS n_packets, count(DISTINCT dst_host) AS n_dest_hosts
 FROM s GROUP BY src_host, session
 """
+
+
+def host_scan_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten minutes in which each source host tried most ports: port scans stand out from busy clients."""
+    return scans.most_ports_in_window(load(spark, data_dir, "dated_trace"))
+
+
+HOST_SCAN_REPORT_SQL = """
+WITH p AS (SELECT DISTINCT packet_id, src_host, captured_at, dst_port FROM dated_trace),
+w AS (SELECT src_host, s AS window_start, count(DISTINCT dst_port) AS max_ports, count(*) AS n_packets
+      FROM (SELECT DISTINCT src_host, captured_at AS s FROM p) JOIN p USING (src_host)
+      WHERE captured_at >= s AND captured_at < s + INTERVAL 10 MINUTE GROUP BY ALL)
+SELECT src_host, max_ports, window_start::TIMESTAMP AS window_start, n_packets FROM w
+QUALIFY row_number() OVER (PARTITION BY src_host ORDER BY max_ports DESC, window_start) = 1
+"""
+
+
+def blocked_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The networks behind blocked traffic, beyond the hosts and subnets that stand out themselves."""
+    return scans.standout_prefixes(firewall_log_hosts(spark, data_dir))
+
+
+_LEVELS = "".join(f"""
+r{k} AS (SELECT array_to_string(parts[1:{k}], '.') AS prefix, {k} AS n_parts, count(*) AS n, count(*) FILTER (free) AS n_rest
+         FROM h{k} WHERE len(parts) >= {k} GROUP BY ALL HAVING n_rest * 100 >= (SELECT count(*) FROM h4)),
+h{k - 1} AS (SELECT parts, free AND NOT (len(parts) >= {k} AND array_to_string(parts[1:{k}], '.') IN (SELECT prefix FROM r{k})) AS free FROM h{k}),"""
+                  for k in (4, 3, 2, 1)).rstrip(",")
+
+BLOCKED_PREFIXES_SQL = f"""
+WITH h4 AS (SELECT string_split(src_host, '.') AS parts, true AS free FROM ({FIREWALL_LOG_HOSTS_SQL})),{_LEVELS}
+FROM r4 UNION ALL FROM r3 UNION ALL FROM r2 UNION ALL FROM r1
+"""
