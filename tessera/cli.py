@@ -5,6 +5,9 @@
   not exist yet.
 * ``reports INPUT OUTPUT``: read the text folders ``books``, ``trace``, ``verdicts``, ``citations`` and ``repos``
   under INPUT and write every text report to a folder of its own under OUTPUT.
+* ``file-reports INPUT OUTPUT``: from the folders ``sort_records``, ``census_tracts``, ``citations``, ``book_lines``, ``repo_records``
+  (text) and ``blob_files`` (binary) under INPUT, write the sorted records, the largest states, triangles per paper, ranked word
+  pairs, one line per repository and block checksums, each to a folder of its own under OUTPUT.
 * ``audit-lines INPUT QUARANTINE``: print how many lines each text folder under INPUT holds and how many are
   malformed (folders are named for their format, such as ``edge_list``); malformed lines are written to QUARANTINE.
 * ``run JOB DATA_DIR OUTPUT``: run a table job (see ``list``) over the Parquet tables in DATA_DIR
@@ -53,6 +56,9 @@ def main(argv: list[str] | None = None) -> int:
     report = sub.add_parser("reports")
     report.add_argument("input")
     report.add_argument("output")
+    file_report = sub.add_parser("file-reports")
+    file_report.add_argument("input")
+    file_report.add_argument("output")
     audit = sub.add_parser("audit-lines")
     audit.add_argument("input")
     audit.add_argument("quarantine")
@@ -81,6 +87,9 @@ def main(argv: list[str] | None = None) -> int:
         elif args.command == "reports":
             folders = ("books", "trace", "verdicts", "citations", "repos")
             reports.write_reports(*(read_lines(spark, f"{args.input}/{name}") for name in folders), args.output)
+        elif args.command == "file-reports":
+            inputs = {name: f"{args.input}/{name}" for name, _ in reports.FILE_REPORTS.values()}
+            reports.write_file_reports(spark, inputs, args.output)
         elif args.command == "audit-lines":
             audit_lines(spark, {name: f"{args.input}/{name}" for name in WELL_FORMED}, args.quarantine).show(truncate=False)
         else:

@@ -113,7 +113,8 @@ def two_hop_path_count(edges: DataFrame) -> DataFrame:
     """
     rows = non_loop(edges)
     mult = rows.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("c"))
-    indeg = rows.groupBy(F.col("dst").alias("m")).agg(F.count(F.lit(1)).alias("in_m"))
+    # Stored first, so that Spark can split the references of a paper with very many of them.
+    indeg = hand_over(rows.groupBy(F.col("dst").alias("m")).agg(F.count(F.lit(1)).alias("in_m")), "in-degrees")
     paths = mult.join(indeg, mult["src"] == indeg["m"])
     return paths.groupBy(F.col("dst").alias("vertex")).agg((F.sum(F.col("c") * F.col("in_m"))).cast("bigint").alias("n_paths"))
 

@@ -22,7 +22,7 @@ def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 5e-4, max_iter: int = 500,
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1.5e-4, max_iter: int = 500,
              block: int = 5) -> DataFrame:
     """``(vertex, rank)``: stationary random-surfer ranks of the distinct non-loop edges.
 

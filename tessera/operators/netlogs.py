@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.hosts import cut_last_part, first_four_parts
 from tessera.operators.ranking import top_k, with_positions
+from tessera.session import hand_over
 
 
 def tcp_host_pairs(trace: DataFrame) -> DataFrame:
@@ -114,7 +115,8 @@ def host_traffic_summary(trace: DataFrame, verdicts: DataFrame) -> DataFrame:
     ``t*b`` rows being formed. Counting per ``(src_host, dst_host)`` first keeps the distinct
     destination count a plain count in the second aggregation.
     """
-    b = blocked_verdicts(verdicts).groupBy("conn_id").agg(F.count(F.lit(1)).alias("b"))
+    # Stored first, so that Spark can split the packets that share a connection id or have none.
+    b = hand_over(blocked_verdicts(verdicts).groupBy("conn_id").agg(F.count(F.lit(1)).alias("b")), "blocked-connections")
     t = trace.select(
         first_four_parts(F.col("src")).alias("src_host"), first_four_parts(F.col("dst")).alias("dst_host"), "conn_id")
     joined = t.join(b, "conn_id", "left")

@@ -7,11 +7,12 @@ words costs one row per task, not one row per occurrence.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import tokens as tok
 from tessera.operators.ranking import top_k, with_positions
+from tessera.session import hand_over
 
 TOKENIZERS = {
     "whitespace": tok.whitespace_tokens,
@@ -87,14 +88,19 @@ def bigram_counts(sentences: DataFrame) -> DataFrame:
     return word_pair_counts(sentences, max_gap=1, skip_equal=False)
 
 
+def pair_order(order: str = "number") -> list[Column]:
+    """Sort keys of ranked pairs; ``order`` as in :func:`rank_pairs`."""
+    count = F.col("n") if order == "number" else F.col("n").cast("string")
+    return [count.desc(), F.asc("w1"), F.asc("w2")]
+
+
 def rank_pairs(pair_counts: DataFrame, order: str = "number", k: int | None = None) -> DataFrame:
     """``(pos, n, w1, w2)``: every pair by count descending, then w1, w2 (the first ``k`` if given).
 
     ``order="text"`` compares the counts as decimal text, as a job that keys its second round
     on the count written as text does (so 9 ranks above 100).
     """
-    count_key = F.desc("n") if order == "number" else F.desc(F.col("n").cast("string"))
-    keys = [count_key, F.asc("w1"), F.asc("w2")]
+    keys = pair_order(order)
     ranked = top_k(pair_counts, keys, k) if k is not None else with_positions(pair_counts, keys)
     return ranked.select(F.col("pos").cast("bigint").alias("pos"), "n", "w1", "w2")
 
@@ -130,21 +136,41 @@ def inverted_index(lines: DataFrame) -> DataFrame:
     return per_line.groupBy("word", "book").agg(F.sum("n").alias("n"), F.sort_array(F.collect_list("line_no")).alias("line_nos"))
 
 
+def association(n: Column, row: Column, col: Column, total: Column | float) -> Column:
+    """Log-likelihood ratio of a two-by-two table (Dunning, 1993): ``n`` of its ``total`` are in the first row and column."""
+    def cell(observed, r, c):
+        return F.when(observed > 0, observed * F.log(observed * total / (r * c))).otherwise(0.0)
+
+    return 2 * (cell(n, row, col) + cell(row - n, row, total - col) + cell(col - n, total - row, col)
+                + cell(total - row - col + n, total - row, total - col))
+
+
 def collocations(bigrams: DataFrame, least: float = 10.83) -> DataFrame:
     """``(w1, w2, n, score)``: adjacent words that meet more often than chance explains.
 
-    The score is the log-likelihood ratio of the pair's two-by-two table (Dunning, 1993); 10.83 is the 0.1% level.
+    The score is that of :func:`association`; 10.83 is the 0.1% level.
     ``bigrams`` is read several times and should be a stored table.
     """
-    first = bigrams.groupBy("w1").agg(F.sum("n").alias("row"))
-    second = bigrams.groupBy("w2").agg(F.sum("n").alias("col"))
+    # Stored first, so that Spark can split the pairs of a very frequent word.
+    first = hand_over(bigrams.groupBy("w1").agg(F.sum("n").alias("row")), "first-words")
+    second = hand_over(bigrams.groupBy("w2").agg(F.sum("n").alias("col")), "second-words")
     total = float(bigrams.agg(F.sum("n")).first()[0] or 0)
     t = bigrams.join(first, "w1").join(second, "w2")
     n, row, col = (F.col(c).cast("double") for c in ("n", "row", "col"))
+    return t.where(n * total > row * col).select("w1", "w2", "n", association(n, row, col, total).alias("score")).where(F.col("score") >= least)
 
-    def cell(observed, r, c):
-        return F.when(observed > 0, observed * F.log(observed * total / (r * c))).otherwise(0.0)
 
-    score = 2 * (cell(n, row, col) + cell(row - n, row, total - col) + cell(col - n, total - row, col)
-                 + cell(total - row - col + n, total - row, total - col))
-    return t.where(n * total > row * col).select("w1", "w2", "n", score.alias("score")).where(F.col("score") >= least)
+def keywords(counts: DataFrame, k: int = 10) -> DataFrame:
+    """``(book, pos, word, n, score)``: the ``k`` words that set each book apart from the others.
+
+    ``counts`` has ``book``, ``word`` and ``n``, is read several times and should be a stored table. Words that a book has no more often
+    than its share of all tokens don't qualify.
+    """
+    books = hand_over(counts.groupBy("book").agg(F.sum("n").alias("in_book")), "book-totals")
+    words = hand_over(counts.groupBy("word").agg(F.sum("n").alias("in_all")), "word-totals")
+    total = books.agg(F.sum("in_book")).first()[0] or 0
+    exact = [F.col(c).cast("decimal(19,0)") for c in ("n", "in_all", "in_book")]
+    t = counts.join(words, "word").join(books, "book").where(exact[0] * F.lit(total).cast("decimal(19,0)") > exact[1] * exact[2])
+    score = association(*[F.col(c).cast("double") for c in ("n", "in_all", "in_book")], float(total))
+    place = F.row_number().over(Window.partitionBy("book").orderBy(F.desc("score"), "word"))
+    return t.withColumn("score", score).withColumn("pos", place).where(F.col("pos") <= k).select("book", "pos", "word", "n", "score")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import text as ops
+from tessera.operators.sorting import read_sorted_files
 from tessera.session import hand_over, new_output_dir
 from tessera.sources import sinks
 from tessera.sources.tables import load
@@ -150,14 +151,15 @@ SELECT row_number() OVER (ORDER BY n::VARCHAR DESC, w1, w2)::BIGINT AS pos, n, w
 """
 
 
-def _pair_counts_round_one(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Round one: count pairs and write ``w1 w2<TAB>n`` lines; return them as read back.
+def pair_counts_from_text(lines: DataFrame) -> DataFrame:
+    """Round one: count the word pairs of ``lines`` (``line_id``, ``line``) and write ``w1 w2<TAB>n`` lines; return them as read back.
 
     Tokens never hold a space, tab or newline, so the line splits back unambiguously.
     """
+    spark = lines.sparkSession
     # Pairs grow with the square of a sentence, so sentences are dealt over all tasks first.
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    pairs = ops.word_pair_counts(sentence_tokens(spark, data_dir).repartition(tasks, "line_id", "sentence_no"))
+    pairs = ops.word_pair_counts(ops.sentence_tokens(lines).repartition(tasks, "line_id", "sentence_no"))
     out = new_output_dir(spark, "word-pairs")
     sinks.write_tsv(pairs, out, [F.concat_ws(" ", "w1", "w2"), "n"])
     back = sinks.read_lines(spark, out).select(F.split("line", "[ \t]").alias("f"))
@@ -166,23 +168,32 @@ def _pair_counts_round_one(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_pair_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(w1, w2, n)``: ordered pairs of differing words of one sentence, at any distance."""
-    return _pair_counts_round_one(spark, data_dir)
+    return pair_counts_from_text(_lines(spark, data_dir))
+
+
+def write_ranked_pairs(pair_counts: DataFrame, path: str, order: str = "number") -> None:
+    """Round two: ``n<TAB> w1 w2`` lines of every pair, most frequent first, in order across files."""
+    line = F.concat(F.col("n").cast("string"), F.lit("\t "), F.col("w1"), F.lit(" "), F.col("w2"))
+    sinks.write_sorted_files(pair_counts, path, line, ops.pair_order(order))
+
+
+def _ranked_pairs(spark: SparkSession, data_dir: str, order: str) -> DataFrame:
+    """Both rounds; the list is returned as read back from its files."""
+    path = new_output_dir(spark, "ranked-pairs")
+    write_ranked_pairs(pair_counts_from_text(_lines(spark, data_dir)), path, order)
+    words = F.split(F.ltrim("words"), " ")
+    return read_sorted_files(spark, path, "n", ["words"]).select(
+        "pos", F.col("n").cast("bigint").alias("n"), F.get(words, 0).alias("w1"), F.get(words, 1).alias("w2"))
 
 
 def word_pair_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(pos, n, w1, w2)``: round two orders every pair by count, as a number."""
-    return ops.rank_pairs(_pair_counts_round_one(spark, data_dir), "number")
+    return _ranked_pairs(spark, data_dir, "number")
 
 
 def word_pair_ranked_as_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(pos, n, w1, w2)`` with counts compared as decimal text, so that 9 ranks above 10."""
-    return ops.rank_pairs(_pair_counts_round_one(spark, data_dir), "text")
-
-
-def write_ranked_pairs(ranked: DataFrame, path: str) -> None:
-    """``n<TAB> w1 w2`` lines in rank order, one sorted listing."""
-    line = F.concat(F.col("n").cast("string"), F.lit("\t "), F.col("w1"), F.lit(" "), F.col("w2"))
-    sinks.write_sorted_files(ranked, path, line, [F.col("pos")])
+    return _ranked_pairs(spark, data_dir, "text")
 
 
 def bigram_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,3 +243,20 @@ SELECT word, book, count(*) AS n, list_sort(list(DISTINCT line_no)) AS line_nos
 def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adjacent word pairs that are more frequent than chance explains."""
     return ops.collocations(hand_over(bigram_count(spark, data_dir), "bigrams"))
+
+
+def book_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten words that set each book apart from the others."""
+    lines = _lines(spark, data_dir)
+    tokens = ops.sentence_tokens(lines, id_col="book").select(F.col("line_id").alias("book"), F.explode("tokens").alias("word"))
+    return ops.keywords(hand_over(tokens.groupBy("book", "word").agg(F.count(F.lit(1)).alias("n")), "book-words"))
+
+
+BOOK_KEYWORDS_SQL = f"""
+WITH t AS (SELECT book, unnest(tokens) AS word FROM ({SENTENCES_SQL}) JOIN book_lines USING (line_id)),
+c AS (SELECT book, word, count(*) AS n FROM t GROUP BY ALL),
+x AS (SELECT book, word, n, sum(n) OVER (PARTITION BY word)::DOUBLE AS w, sum(n) OVER (PARTITION BY book)::DOUBLE AS b, sum(n) OVER ()::DOUBLE AS total FROM c),
+o AS (SELECT *, unnest([[n, w * b], [w - n, w * (total - b)], [b - n, (total - w) * b], [total - w - b + n, (total - w) * (total - b)]]) AS cell FROM x WHERE n * total > w * b),
+s AS (SELECT book, word, n, 2 * sum(CASE WHEN cell[1] > 0 THEN cell[1] * ln(cell[1] * total / cell[2]) ELSE 0 END) AS score FROM o GROUP BY ALL)
+SELECT book, (row_number() OVER (PARTITION BY book ORDER BY score DESC, word))::INTEGER AS pos, word, n, score FROM s QUALIFY pos <= 10
+"""

@@ -33,6 +33,32 @@ def test_reports_from_text_lines(spark, scratch_dir):
     }
 
 
+def test_reports_from_files(spark, scratch_dir):
+    files = {
+        "sort_records": b"b\tx\na\ty\nb\n", "census_tracts": b"AA\t1\t\t\t5\nBB\t2\t\t\t3000000000\nBB\t3\t\t\t1\n",
+        "citations": b"1\t2\n2 3\n3\t1\n4\t4\n5\n", "book_lines": b"a b a. b a\n\nc\n", "repo_records": b"a/b,C,,,,,,,,,,,7,x\na/b,,,,,,,,,,,,3,\n",
+        "blob_files": bytes([1, 2]) * 500 + b"\xff",
+    }
+    for name, content in files.items():
+        os.makedirs(os.path.join(scratch_dir, name))
+        with open(os.path.join(scratch_dir, name, "file one"), "wb") as f:
+            f.write(content)
+    output = os.path.join(scratch_dir, "out")
+    reports.write_file_reports(spark, {name: os.path.join(scratch_dir, name) for name in files}, output)
+    found = reports.read_reports(spark, output, {name: ordered for name, (_, ordered) in reports.FILE_REPORTS.items()})
+    got = {}
+    for r in found.collect():
+        got.setdefault(r.report, []).append((r.line_no, r.line))
+    assert {k: sorted(v, key=str) for k, v in got.items()} == {
+        "sorted_records": [(1, "a\ty"), (2, "b"), (3, "b\tx")],
+        "top_states": [(1, "BB\t3000000001"), (2, "AA\t5")],
+        "triangles": [(None, "(1,1)"), (None, "(2,1)"), (None, "(3,1)"), (None, "(4,0)")],
+        "word_pairs": [(1, "2\t b a"), (2, "1\t a b")],
+        "repositories": [(None, "a/b C 7")],
+        "checksums": [(None, "/file one\t0\t1000\t0"), (None, "/file one\t1000\t1\t-1")],
+    }
+
+
 def test_malformed_lines_are_counted_and_kept(spark, scratch_dir):
     texts = {
         "edge_list": "1\t2\n3\n3\nx 4\n", "repo_export": "a,C,,,,,,,,,,,7,\na,C\n", "sort_records": "0123456789abcde\tx\nshort\n",

@@ -56,7 +56,7 @@ def test_language_report_lines(spark, sf_mid, scratch_dir):
 def test_ranked_pairs_lines(spark, scratch_dir):
     counts = spark.createDataFrame([("a", "b", 9), ("c", "d", 100)], "w1 string, w2 string, n bigint")
     out = os.path.join(scratch_dir, "pairs")
-    text.write_ranked_pairs(text.ops.rank_pairs(counts, "text"), out)
+    text.write_ranked_pairs(counts, out, "text")
     assert read_parts(out) == ["9\t a b", "100\t c d"]
 
 
