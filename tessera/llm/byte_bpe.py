@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from tessera.llm.chunks import CHUNK_CHARS, OVERLAP_CHARS, by_length, chunk_rows, with_results
+from tessera.llm.names import with_any_columns
 
 # Contractions, words, numbers and symbols with one leading space, and runs of white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -77,24 +78,32 @@ def stitch(encoding: tiktoken.Encoding, pieces: list[Piece], overlap: int) -> li
     """The ids of the whole text from its overlapping pieces, in order."""
     ids: list[int] = []
     left = pieces[0]
+    end = left.starts[0] + len(left.text)
+    unbroken: list[str] = []  # what follows the left piece without a common boundary
     for right in pieces[1:]:
-        sure = left.starts[0] + len(left.text) - UNSURE
         ahead = {at: i for i, at in enumerate(right.starts)}
-        common = next((i for i, at in enumerate(left.starts) if at in ahead and at <= sure), None)
+        common = None if unbroken else next((i for i, at in enumerate(left.starts) if at in ahead and at <= end - UNSURE), None)
         if common is None:
-            # No boundary in the overlap, as in an endless word: split both chunks as one.
-            text = left.text + right.text[left.starts[0] + len(left.text) - right.starts[0]:]
-            left = encode_piece(encoding, text, left.starts[0], overlap)
+            # No boundary in the overlap, as in an endless word: split the chunks as one. To take no more than linear time, this is
+            # only done once the text has doubled.
+            unbroken.append(right.text[end - right.starts[0]:])
+            end = right.starts[0] + len(right.text)
+            if end - left.starts[0] >= 2 * len(left.text):
+                left, unbroken = encode_piece(encoding, "".join([left.text, *unbroken]), left.starts[0], overlap), []
             continue
         for part in left.ids[:common]:
             ids += part
         at = left.starts[common]
         left = Piece(right.text[at - right.starts[0]:], right.starts[ahead[at]:], right.ids[ahead[at]:])
+        end = at + len(left.text)
+    if unbroken:
+        left = encode_piece(encoding, "".join([left.text, *unbroken]), left.starts[0], overlap)
     for part in left.ids:
         ids += part
     return ids
 
 
+@with_any_columns
 def encode(docs: DataFrame, ranks_path: str, text_col: str = "text", chunk: int = CHUNK_CHARS,
            overlap: int = OVERLAP_CHARS) -> DataFrame:
     """``docs`` with ``ids array<int>`` added (a column of that name is replaced).

@@ -21,10 +21,15 @@ UNNAMED = "unknown"
 CHARS_AT_ONCE = 10_000_000  # rendered characters after which a task hands its rows on
 
 
+def _broken(text: str) -> str:
+    return text.replace("<|", "< |")
+
+
 def render(turns: Sequence[tuple[str | None, str | None]], speaker: str) -> tuple[str, list[tuple[int, int]]]:
     """The dialogue as ``speaker`` sees it, and the character ranges to learn: its own words and end marks.
 
-    System turns stay system turns. Marks inside a text are broken up, so no text can open a turn of its own.
+    System turns stay system turns. Marks inside a text or a name are broken up and line breaks in names are blanks, so neither can
+    open a turn of its own.
     """
     parts, learn, at = [], [], 0
     for role, text in turns:
@@ -33,8 +38,8 @@ def render(turns: Sequence[tuple[str | None, str | None]], speaker: str) -> tupl
         elif role == speaker:
             head = f"{BEGIN}assistant\n"
         else:
-            head = f"{BEGIN}user name={role or UNNAMED}\n"
-        body = (text or "").replace("<|", "< |") + END
+            head = f"{BEGIN}user name={_broken(' '.join((role or UNNAMED).split()))}\n"
+        body = _broken(text or "") + END
         if role == speaker:
             learn.append((at + len(head), at + len(head) + len(body)))
         parts.append(f"{head}{body}\n")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from tessera.llm.batches import in_text_batches
+from tessera.llm.names import with_any_columns
 
 PROFILE = 400  # n-grams in a profile
 ROWS_PER_LANGUAGE = 2_000  # expected number of documents that a language is learned from
@@ -75,6 +76,7 @@ class Profiles(NamedTuple):
         return self.languages[best], 1.0 - float(distance[best]) / (PROFILE * len(grams))
 
 
+@with_any_columns
 def learn_profiles(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
                    rows_per_language: int = ROWS_PER_LANGUAGE) -> Profiles:
     """Profiles of all non-null languages of ``labelled``, each from about ``rows_per_language`` rows.

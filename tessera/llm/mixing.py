@@ -16,11 +16,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.llm.names import with_any_columns
 from tessera.session import hand_over
 
 WORD = r"[^\x20\x09-\x0D]+"
-# Buckets of one source: size classes a twelfth of an octave wide, each dealt over this many parts.
+# Buckets of one source: size classes a twelfth of an octave wide, each dealt over so many parts that even if all
+# documents were of one class, a part would hold no more than this many of them.
 PARTS = 64
+ROWS_PER_PART = 50_000
 CLASSES_PER_OCTAVE = 12
 OFFSET_STEPS = 1 << 20  # offsets are multiples of 2^-20, so that sums with whole copies stay exact
 
@@ -58,6 +61,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, mos
     )
 
 
+@with_any_columns
 def copies_to_mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: float = 2.0,
                   seed: int = 0, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """``docs`` with ``size``, ``source_size``, ``target`` and ``copies`` added (such columns are replaced).
@@ -67,11 +71,12 @@ def copies_to_mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share:
     words take part in the line but add nothing; a source without any word has target 0 and no
     copies. Repeated ids are separate documents. The same table gives the same mix.
     """
+    parts = max(PARTS, docs.count() // ROWS_PER_PART)
     size_class = F.floor(F.log2(F.col("size") + 1) * CLASSES_PER_OCTAVE)
     sized = docs.drop("size", "source_size", "target", "copies").withColumn("size", word_count(F.col(text_col))).withColumns({
         "_key": F.coalesce(F.concat(F.lit("s"), F.col(source_col)), F.lit("t")),
         "_class": size_class,
-        "_part": F.pmod(F.xxhash64(F.col(id_col), F.lit(seed)), F.lit(PARTS)),
+        "_part": F.pmod(F.xxhash64(F.col(id_col), F.lit(seed)), F.lit(parts)),
         "_tie": F.xxhash64(F.col(id_col), F.col(text_col)),
     })
     # Needed three times, so the texts are read once for it.

@@ -124,7 +124,7 @@ def compare_with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     the edited text its beginning replaces the last quarter. Returns ``(<id_col>, n_chars,
     edited_sha256, fingerprint, edited_fingerprint, near_edited, near_next)``; equal texts have
     equal fingerprints. Null counts as empty; null ids come first; rows that repeat an id follow each other in the order of
-    their texts; a single document is followed by itself. Other columns are ignored.
+    a hash of their texts; a single document is followed by itself. Other columns are ignored.
     """
     kind = docs.schema[id_col].dataType.simpleString()
     fields = {"id": kind, **RESULT, "edge": "string", "part": "int", "text": "binary"}
@@ -156,7 +156,10 @@ def compare_with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                 row = Document.of(id.as_py(), _unpacked(text)).compared(Document.of(None, _unpacked(following)))
                 yield pa.RecordBatch.from_pylist([row], schema)
 
-    ranged = in_text_batches(docs).select(F.col(id_col).alias("id"), _packed(F.col(text_col).cast("binary")).alias("text")).repartitionByRange("id").sortWithinPartitions("id", "text")
+    # Rows that share an id, or repeat whole, may fill several ranges.
+    keyed = in_text_batches(docs).select(
+        F.col(id_col).alias("id"), F.xxhash64(text_col).alias("tie"), F.monotonically_increasing_id().alias("row"), F.col(text_col).cast("binary").alias("text"))
+    ranged = keyed.withColumn("text", _packed("text")).repartitionByRange("id", "tie", "row").sortWithinPartitions("id", "tie", "row").select("id", "text")
     found = hand_over(ranged.mapInArrow(neighbours, ddl), "phrases")
     # At most two rows per range: its first document follows the last one of the range before.
     # Only the numbers of the ranges are put in order in one place; their texts are joined.

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from tessera.llm.batches import in_text_batches
+from tessera.llm.names import with_any_columns
 
 LABELLED_ROWS = 5_000  # expected number of labelled documents that the model is fitted on
 WORD_BUCKETS = 1 << 15
@@ -102,6 +103,7 @@ def fit(vectors: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, seed:
     return FactorisationMachine(bias, weights, factors)
 
 
+@with_any_columns
 def learn(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS, id_col: str = "doc_id", text_col: str = "text",
           label_col: str = "quality") -> FactorisationMachine:
     """Fit a model on about ``rows`` of the labelled documents, chosen by a hash of their id.

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from tessera.llm.chunks import CHUNK_CHARS, by_length, chunk_rows, with_results
+from tessera.llm.names import with_any_columns
 
 COMPILED_PATHS = 400_000  # paths that a task keeps; beyond, it starts compiling anew
 TEXTS_AT_ONCE = 500
@@ -114,6 +115,7 @@ def _transducer(tokenizer_path: str) -> CountTransducer:
     return CountTransducer(tokenizer_path)
 
 
+@with_any_columns
 def count_tokens(docs: DataFrame, tokenizer_path: str, text_col: str = "text", chunk: int = CHUNK_CHARS) -> DataFrame:
     """``docs`` with ``n_tokens`` added (a column of that name is replaced).
 

@@ -43,6 +43,16 @@ def test_ids_equal_one_pass_and_decode_to_the_text(docs, texts, tokenizer_dir, c
     assert got == {i: (encoding.encode_ordinary(t or ""), (t or "").encode()) for i, t in enumerate(texts)}
 
 
+def test_text_without_a_break_is_encoded_in_linear_time(tokenizer_dir, monkeypatch):
+    encoding = byte_bpe.load_ranks(f"{tokenizer_dir}/byte_bpe_50k.tiktoken")
+    text = "".join(random.Random(3).choices("abcdefgh", k=60_000)) + " and an end"
+    pieces = [byte_bpe.encode_piece(encoding, text[at:at + 540], at, 40) for at in range(0, len(text), 500)]
+    plain, encoded = byte_bpe.encode_piece, []
+    monkeypatch.setattr(byte_bpe, "encode_piece", lambda e, t, *more: encoded.append(len(t)) or plain(e, t, *more))
+    assert byte_bpe.stitch(encoding, pieces, 40) == encoding.encode_ordinary(text)
+    assert sum(encoded) < 4 * len(text)
+
+
 def test_state_maps_compose_in_any_grouping(tokenizer_dir):
     transducer = token_counts.CountTransducer(f"{tokenizer_dir}/word_bpe_49k.json")
     text = "don't  split the<|endoftext|>words, please"
