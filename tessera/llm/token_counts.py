@@ -1,23 +1,14 @@
 """Token counts by a compiled transducer instead of a tokenizer run per document.
 
-For a tokenizer that drops white space and never merges across it, counting tokens is the work of
-a deterministic transducer: it stands in its start state between words, leaves it with the
-first character of a word and returns at the next white space, emitting the number of tokens of
-the word just read. Each path from the start state back to itself is compiled once per task, by the
-tokenizer itself, and then followed by look-up.
-
-What a chunk of text does to the transducer is a small state map: the unfinished word at its start,
-the tokens emitted in between, and the unfinished word at its end. Composing two maps is
-associative, so the chunks of a very long text are mapped by different tasks, and a scan over the maps
-gives the count.
+What a chunk of text does to the transducer of :mod:`tessera.llm.count_transducer` is a small state map: the unfinished
+word at its start, the tokens emitted in between, and the unfinished word at its end, which names the state it
+leaves. Composing two maps is associative, so the chunks of a very long text are mapped by different tasks, and their
+maps are composed in a tree: tasks first join neighbouring maps in groups, then the groups' maps.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterable
-from functools import cache, reduce
-from itertools import chain
+from functools import cache, partial, reduce
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -26,27 +17,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from tessera.llm.chunks import CHUNK_CHARS, by_length, chunk_rows, with_results
+from tessera.llm.count_transducer import CountTransducer
 from tessera.llm.names import with_any_columns
 
-COMPILED_PATHS = 400_000  # paths that a task keeps; beyond, it starts compiling anew
-TEXTS_AT_ONCE = 500
+MAPS_AT_ONCE = 256  # two levels of so many maps cover the longest string that a row can hold
 MAP_FIELDS = "head: string, tokens: bigint, tail: string"
-# The separators U+001C to U+001F are white space to Python's str.split, but text to tokenizers.
-SEPARATORS = "\x1c\x1d\x1e\x1f"
-SPACE = re.compile(rf"[^\S{SEPARATORS}]+")
-
-
-def words_of(text: str) -> list[str]:
-    """The runs of characters between white space."""
-    if any(c in text for c in SEPARATORS):
-        return [w for w in SPACE.split(text) if w]
-    return text.split()
+MAP_TYPE = pa.struct([("head", pa.string()), ("tokens", pa.int64()), ("tail", pa.string())])
 
 
 class StateMap(NamedTuple):
     """Effect of a stretch of text: unfinished words at both ends and the tokens between them.
 
-    ``tail`` is None for a stretch without white space, which is all ``head``.
+    ``tail`` is None for a stretch in which no word surely ends; it is all ``head``.
     """
 
     head: str
@@ -54,60 +36,27 @@ class StateMap(NamedTuple):
     tail: str | None
 
 
-class CountTransducer:
-    """Emits token counts of words; compiles the paths it has not followed before."""
-
-    def __init__(self, tokenizer_path: str):
-        from tokenizers import Tokenizer
-
-        self._tokenizer = Tokenizer.from_file(tokenizer_path)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._emitted: dict[str, int] = {"": 0}
-
-    def compile(self, words: Iterable[str]) -> dict[str, int]:
-        """The emitted counts by word, after adding those of ``words`` that are new."""
-        emitted = self._emitted
-        new = [w for w in set(words) if w not in emitted]
-        if len(emitted) + len(new) > COMPILED_PATHS:
-            self._emitted = emitted = {"": 0}
-            new = list({*words})
-        for start in range(0, len(new), 10_000):
-            part = new[start:start + 10_000]
-            for word, encoded in zip(part, self._tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                emitted[word] = len(encoded)
-        return emitted
-
-    def count(self, texts: list[str]) -> list[int]:
-        """Tokens of each whole text."""
-        split = [words_of(t) for t in texts]
-        emitted = self.compile(list(chain.from_iterable(split)))
-        return [sum(map(emitted.__getitem__, words)) for words in split]
-
-    def state_map(self, piece: str) -> StateMap:
-        """The map of one chunk."""
-        if not SPACE.search(piece):
-            return StateMap(piece, 0, None)
-        words = words_of(piece)
-        head = "" if SPACE.match(piece[0]) else words.pop(0)
-        tail = "" if SPACE.match(piece[-1]) else words.pop()
-        emitted = self.compile(words)
-        return StateMap(head, sum(map(emitted.__getitem__, words)), tail)
-
-    def compose(self, left: StateMap, right: StateMap) -> StateMap:
-        """The map of ``left`` followed by ``right``."""
-        if left.tail is None:
-            return StateMap(left.head + right.head, right.tokens, right.tail)
-        if right.tail is None:
-            return StateMap(left.head, left.tokens, left.tail + right.head)
-        word = left.tail + right.head
-        return StateMap(left.head, left.tokens + self.compile([word])[word] + right.tokens, right.tail)
-
-    def finish(self, whole: StateMap) -> int:
-        """Tokens of a text whose map is ``whole``."""
-        ends = [whole.head, whole.tail or ""]
-        emitted = self.compile(ends)
-        return whole.tokens + sum(emitted[w] for w in ends)
+def state_map(transducer: CountTransducer, piece: str) -> StateMap:
+    """The map of one chunk."""
+    first = transducer.first_break(piece)
+    if first is None:
+        return StateMap(piece, 0, None)
+    last = transducer.last_break(piece)
+    return StateMap(piece[:first], transducer.count(piece[first:last]), piece[last:])
+
+
+def compose(transducer: CountTransducer, left: StateMap, right: StateMap) -> StateMap:
+    """The map of ``left`` followed by ``right``."""
+    if left.tail is None:
+        return StateMap(left.head + right.head, right.tokens, right.tail)
+    if right.tail is None:
+        return StateMap(left.head, left.tokens, left.tail + right.head)
+    return StateMap(left.head, left.tokens + transducer.count(left.tail + right.head) + right.tokens, right.tail)
+
+
+def finish(transducer: CountTransducer, whole: StateMap) -> int:
+    """Tokens of a text whose map is ``whole``."""
+    return transducer.count(whole.head) + whole.tokens + transducer.count(whole.tail or "")
 
 
 @cache
@@ -120,8 +69,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, text_col: str = "text", c
     """``docs`` with ``n_tokens`` added (a column of that name is replaced).
 
     The count is that of the tokenizer file for the whole text, without added special tokens; special
-    strings inside a text count as the tokenizer reads them. The tokenizer must drop white space and keep
-    words apart, as word-level BPE with word ends does. Null and empty texts have 0 tokens. The
+    strings inside a text count as the tokenizer reads them. It must be a word-level BPE with word ends. Null and empty texts have 0 tokens. The
     file must be readable on every executor under the same path.
     """
     docs = docs.drop("n_tokens")
@@ -130,21 +78,26 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, text_col: str = "text", c
     @arrow_udf("bigint")
     def whole(texts: pa.Array) -> pa.Array:
         transducer = _transducer(tokenizer_path)
-        parts = (texts[start:start + TEXTS_AT_ONCE].to_pylist() for start in range(0, len(texts), TEXTS_AT_ONCE))
-        return pa.array((n for part in parts for n in transducer.count([t or "" for t in part])), pa.int64())
+        return pa.array((transducer.count(t.as_py() or "") for t in texts), pa.int64())
 
     @arrow_udf(f"struct<{MAP_FIELDS}>")
-    def state_map(pieces: pa.Array) -> pa.Array:
+    def mapped(pieces: pa.Array) -> pa.Array:
         transducer = _transducer(tokenizer_path)
-        return pa.array([transducer.state_map(p.as_py())._asdict() for p in pieces],
-                        pa.struct([("head", pa.string()), ("tokens", pa.int64()), ("tail", pa.string())]))
+        return pa.array([state_map(transducer, p.as_py())._asdict() for p in pieces], MAP_TYPE)
+
+    @arrow_udf(f"struct<{MAP_FIELDS}>")
+    def composed(runs: pa.Array) -> pa.Array:
+        join = partial(compose, _transducer(tokenizer_path))
+        return pa.array([reduce(join, (StateMap(**p["map"]) for p in run.as_py()))._asdict() for run in runs], MAP_TYPE)
 
     @arrow_udf("bigint")
-    def scanned(texts: pa.Array) -> pa.Array:
+    def finished(maps: pa.Array) -> pa.Array:
         transducer = _transducer(tokenizer_path)
-        return pa.array((transducer.finish(reduce(transducer.compose, (StateMap(**p["map"]) for p in t.as_py()))) for t in texts), pa.int64())
+        return pa.array((finish(transducer, StateMap(**m.as_py())) for m in maps), pa.int64())
 
-    maps = chunk_rows(long, text_col, chunk, overlap=0).select("_text_key", "no", state_map("piece").alias("map"))
-    totals = maps.groupBy("_text_key").agg(F.array_sort(F.collect_list(F.struct("no", "map"))).alias("maps")).select(
-        "_text_key", scanned("maps").alias("n_tokens"))
+    in_order = F.array_sort(F.collect_list(F.struct("no", "map"))).alias("run")
+    maps = chunk_rows(long, text_col, chunk, overlap=0).select("_text_key", "no", mapped("piece").alias("map"))
+    groups = maps.groupBy("_text_key", F.floor(F.col("no") / MAPS_AT_ONCE).alias("group")).agg(in_order)
+    wholes = groups.select("_text_key", F.col("group").alias("no"), composed("run").alias("map")).groupBy("_text_key").agg(in_order)
+    totals = wholes.select("_text_key", composed("run").alias("map")).select("_text_key", finished("map").alias("n_tokens"))
     return short.withColumn("n_tokens", whole(text_col)).unionByName(with_results(long, totals))

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import random
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tessera.llm import byte_bpe, token_counts
+from tessera.llm import byte_bpe, count_transducer, token_counts
+from tessera.llm.count_transducer import CountTransducer
 
 # Fragments that meet at chunk edges: contractions, white space, special strings, combining marks.
 PARTS = ["'ll", "'", "l", "s", " ", "  ", "\n", "\t\n", "word", "Ünï", "é", "é", "12", "!?", "<|endoftext|>", "<|end", "中文", "\x1c", "Σ", "ς", "\xa0"]
@@ -26,7 +28,8 @@ def docs(spark, texts):
 
 
 @pytest.mark.parametrize("chunk", [token_counts.CHUNK_CHARS, 301])
-def test_counts_equal_the_tokenizer(docs, texts, tokenizer_dir, chunk):
+def test_counts_equal_the_tokenizer(docs, texts, tokenizer_dir, chunk, monkeypatch):
+    monkeypatch.setattr(token_counts, "MAPS_AT_ONCE", 3)
     path = f"{tokenizer_dir}/word_bpe_49k.json"
     tokenizer = Tokenizer.from_file(path)
     expected = {i: len(tokenizer.encode(t or "", add_special_tokens=False)) for i, t in enumerate(texts)}
@@ -53,15 +56,34 @@ def test_text_without_a_break_is_encoded_in_linear_time(tokenizer_dir, monkeypat
     assert sum(encoded) < 4 * len(text)
 
 
-def test_state_maps_compose_in_any_grouping(tokenizer_dir):
-    transducer = token_counts.CountTransducer(f"{tokenizer_dir}/word_bpe_49k.json")
-    text = "don't  split the<|endoftext|>words, please"
+@pytest.fixture(scope="module")
+def transducer(tokenizer_dir) -> CountTransducer:
+    return CountTransducer(f"{tokenizer_dir}/word_bpe_49k.json")
+
+
+def test_transducer_counts_as_the_tokenizer_does(transducer, tokenizer_dir, monkeypatch):
+    monkeypatch.setattr(count_transducer, "MAX_TRANSITIONS", 5_000)  # states are dropped and compiled again on the way
+    tokenizer = Tokenizer.from_file(f"{tokenizer_dir}/word_bpe_49k.json")
+    rng = random.Random(5)
+    tokens = [t.removesuffix("</w>") for t in tokenizer.get_vocab()]
+    texts = ["".join(rng.choices(source, k=rng.randint(1, most))) for source, most in (
+        (tokens, 5), ("aabehinorst", 40), (PARTS, 30), ("a", 90), ("'srevlmtd! ", 12), ([chr(c) for c in range(1, 0x3000)], 12)) for _ in range(300)]
+    assert [transducer.count(t) for t in texts] == [len(e) for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+
+
+def test_other_kinds_of_tokenizers_are_refused(tokenizer_dir):
+    with pytest.raises(ValueError, match="word ends"):
+        CountTransducer(f"{tokenizer_dir}/byte_bpe_50k.json")
+
+
+def test_state_maps_compose_in_any_grouping(transducer):
+    text = "don't  split the<|endoftext|>words, e\u0301t 12ab please"
     for a in range(0, len(text), 3):
         for b in range(a, len(text), 5):
-            x, y, z = (transducer.state_map(p) for p in (text[:a], text[a:b], text[b:]))
-            left = transducer.compose(transducer.compose(x, y), z)
-            assert left == transducer.compose(x, transducer.compose(y, z))
-            assert [transducer.finish(left)] == transducer.count([text])
+            x, y, z = (token_counts.state_map(transducer, p) for p in (text[:a], text[a:b], text[b:]))
+            join = partial(token_counts.compose, transducer)
+            assert join(join(x, y), z) == join(x, join(y, z))
+            assert token_counts.finish(transducer, join(join(x, y), z)) == transducer.count(text)
 
 
 def test_empty_table(no_docs, tokenizer_dir):
