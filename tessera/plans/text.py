@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators import passages
 from tessera.operators import text as ops
 from tessera.operators.sorting import read_sorted_files
 from tessera.session import hand_over, new_output_dir
@@ -260,3 +261,8 @@ o AS (SELECT *, unnest([[n, w * b], [w - n, w * (total - b)], [b - n, (total - w
 s AS (SELECT book, word, n, 2 * sum(CASE WHEN cell[1] > 0 THEN cell[1] * ln(cell[1] * total / cell[2]) ELSE 0 END) AS score FROM o GROUP BY ALL)
 SELECT book, (row_number() OVER (PARTITION BY book ORDER BY score DESC, word))::INTEGER AS pos, word, n, score FROM s QUALIFY pos <= 10
 """
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quotations, reprints and boilerplate: runs of six or more tokens that stand in more than one book."""
+    return passages.repeated_passages(_lines(spark, data_dir))
