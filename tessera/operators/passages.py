@@ -9,6 +9,9 @@ At the end, the depth of a place's node is the length of its run, and the node k
 Whether places go on alike is told by names: hashes of stretches whose lengths double, each made from two of
 the half length. Names in one book alone are dropped, so all rounds but the first see only repeated text. The number of rounds
 is the logarithm of the longest passage.
+
+Inside these steps a book goes by the number of its first token. Numbers follow the order of the books' names, so
+the smallest number stands for the smallest name.
 """
 
 from __future__ import annotations
@@ -92,7 +95,7 @@ def longest_runs(names: DataFrame) -> DataFrame:
     # Members of a node are places and, once there are any, the nodes below it, each with one or two smallest books.
     least = hand_over(names.groupBy("name").agg(F.min("book").alias("least")), "first-books")
     members = names.join(least, "name").select(
-        "at", F.col("book").alias("low"), F.lit(None).cast("string").alias("next"), F.col("name").alias("node"), F.lit(LEAST).alias("depth"), "least")
+        "at", F.col("book").alias("low"), F.lit(None).cast("bigint").alias("next"), F.col("name").alias("node"), F.lit(LEAST).alias("depth"), "least")
     found = hand_over(_nodes(members), "nodes")
     members = hand_over(members.drop("least"), "members")
     for s, shift, level in steps:
@@ -122,10 +125,12 @@ def repeated_passages(lines: DataFrame) -> DataFrame:
     ``other_book`` is the smallest name among the other books that hold the whole passage. Null and blank lines have no tokens.
     """
     numbered = hand_over(numbered_lines(lines), "numbered-lines")
-    names = _shared(_names(numbered))
+    books = hand_over(numbered.groupBy("book").agg(F.min("at").alias("start")), "book-starts")
+    names = _shared(_names(numbered.join(books, "book").select(F.col("start").alias("book"), "line_no", "tokens", "at")))
     runs = hand_over(longest_runs(names), "runs")
     # A run is part of a longer one exactly if the run one token earlier ends at the same token.
     within = runs.select((F.col("at") + 1).alias("at"), (F.col("n_tokens") - 1).alias("n_tokens"))
-    starts = hand_over(numbered.groupBy("book").agg(F.min("at").alias("start")), "book-starts")
-    passages = runs.join(within, ["at", "n_tokens"], "left_anti").join(names.select("at", "line_no"), "at").join(starts, "book")
-    return passages.select("book", (F.col("at") - F.col("start") + 1).alias("token_no"), "line_no", "n_tokens", "other_book")
+    passages = runs.withColumnRenamed("book", "start").join(within, ["at", "n_tokens"], "left_anti").join(names.select("at", "line_no"), "at")
+    others = books.select(F.col("start").alias("other"), F.col("book").alias("other_book"))
+    return passages.withColumnRenamed("other_book", "other").join(books, "start").join(others, "other").select(
+        "book", (F.col("at") - F.col("start") + 1).alias("token_no"), "line_no", "n_tokens", "other_book")
