@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.graph import distinct_edges
+from tessera.session import hand_over
+
+PAIRS_A_TASK = 1_000_000
 
 
 def _years(papers: DataFrame, vertex: str, year: str) -> DataFrame:
@@ -42,14 +47,27 @@ def co_cited_pairs(edges: DataFrame) -> DataFrame:
     Work follows the reference lists, not the citation counts: each citing paper contributes the pairs
     of its own references.
     """
-    e = distinct_edges(edges)
+    return _counted_pairs(edges)[0]
+
+
+def _counted_pairs(edges: DataFrame) -> tuple[DataFrame, int]:
+    """The pairs of ``co_cited_pairs``, and over how many tasks they are dealt.
+
+    The pairs are many times the edges, so the number of tasks follows the pairs: a task holds about ``PAIRS_A_TASK``
+    however large the graph is.
+    """
+    e = hand_over(distinct_edges(edges), "citations")
+    n = F.col("n").cast("double")
+    listed = e.groupBy("src").agg(F.count(F.lit(1)).alias("n")).agg(F.sum(n * (n - 1) / 2)).first()[0] or 0
+    tasks = max(int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions")), ceil(listed / PAIRS_A_TASK))
     pairs = e.select("src", F.col("dst").alias("a")).join(e.select("src", F.col("dst").alias("b")), "src").where("a < b")
-    return pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n_citers"))
+    return pairs.select("a", "b").repartition(tasks, "a", "b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("n_citers")), tasks
 
 
 def related_papers(edges: DataFrame, k: int = 10) -> DataFrame:
     """``(vertex, pos, related, n_citers)``: the ``k`` papers most often cited together with each paper."""
-    both = co_cited_pairs(edges).select("n_citers", F.explode(F.array(
+    pairs, tasks = _counted_pairs(edges)
+    both = pairs.select("n_citers", F.explode(F.array(
         F.struct(F.col("a").alias("vertex"), F.col("b").alias("related")), F.struct(F.col("b").alias("vertex"), F.col("a").alias("related")))).alias("p"))
     place = F.row_number().over(Window.partitionBy("vertex").orderBy(F.desc("n_citers"), "related"))
-    return both.select("p.*", "n_citers").withColumn("pos", place).where(F.col("pos") <= k).select("vertex", "pos", "related", "n_citers")
+    return both.select("p.*", "n_citers").repartition(2 * tasks, "vertex").withColumn("pos", place).where(F.col("pos") <= k).select("vertex", "pos", "related", "n_citers")
