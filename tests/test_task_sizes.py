@@ -24,3 +24,19 @@ def test_related_papers_deal_pairs_by_their_number(spark, monkeypatch):
     got = history.related_papers(edges)
     assert {tuple(r) for r in got.collect()} == expected
     assert got.rdd.getNumPartitions() == 2 * 17  # six lists of 28 pairs
+
+
+def test_nearest_places_deal_centres_by_their_number(spark, monkeypatch):
+    plans = []
+
+    def recorded(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return hand_over(df, name)
+
+    monkeypatch.setattr(places, "hand_over", recorded)
+    monkeypatch.setattr(places, "CENTRES_A_TASK", 5, raising=False)
+    at = np.random.default_rng(3).uniform(-60, 60, (100, 2)).tolist()
+    table = spark.createDataFrame([(str(i), *p) for i, p in enumerate(at)], "geoid string, lat double, lon double")
+    assert places.nearest_places(table).count() == 500
+    dealt = [int(n) for p in plans for n in re.findall(r"hashpartitioning\(a#.*, (\d+)\), REPARTITION_BY_NUM", p)]
+    assert dealt and dealt[0] == 20
