@@ -18,10 +18,6 @@ from tessera.session import hand_over, shared_dir
 log = logging.getLogger(__name__)
 
 
-def _partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1.5e-4, max_iter: int = 500,
              block: int = 5) -> DataFrame:
     """``(vertex, rank)``: stationary random-surfer ranks of the distinct non-loop edges.
@@ -38,20 +34,16 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1.5e-4, max_i
     ``block`` iterations run as one Spark job; ``x`` is checkpointed after each block and the
     loop stops once no ``x`` changed by more than ``tol`` (relative) over the block. The error
     shrinks by about ``d`` per iteration, so the remaining error is then below
-    ``tol * d / (1 - d)``. The weighted edges, the vertex list and ``x`` are hash-partitioned on
-    the same key with the same partition count, so the per-iteration joins do not shuffle the
-    edges again.
+    ``tol * d / (1 - d)``. The weighted edges and the vertex list are stored once. A block shuffles
+    them once for all its iterations, and each iteration looks them up in hash tables of the
+    smaller side, so the edges are never sorted.
     """
     spark = edges.sparkSession
     shared_dir(spark)
-    parts = _partitions(edges)
-    e = distinct_edges(edges)
+    e = hand_over(distinct_edges(edges), "citations")
     out = e.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
-    weighted = (
-        e.join(out, "src").select("src", "dst", (F.lit(damping) / F.col("out")).alias("w"))
-        .repartition(parts, "src").checkpoint(eager=True)
-    )
-    v = e.select(F.explode(F.array("src", "dst")).alias("vertex")).distinct().repartition(parts, "vertex").checkpoint(eager=True)
+    weighted = hand_over(e.join(out, "src").select("src", "dst", (F.lit(damping) / F.col("out")).alias("w")), "weighted-edges")
+    v = hand_over(e.select(F.explode(F.array("src", "dst")).alias("vertex")).distinct(), "vertices")
     x = v.select("vertex", F.lit(1.0).alias("x"))
     step = 0
     while step < max_iter:
@@ -59,13 +51,12 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1.5e-4, max_i
         for _ in range(block):
             step += 1
             contrib = (
-                weighted.join(x.select(F.col("vertex").alias("src"), "x"), "src")
+                weighted.join(x.select(F.col("vertex").alias("src"), "x").hint("shuffle_hash"), "src")
                 .groupBy("dst").agg(F.sum(F.col("x") * F.col("w")).alias("s"))
             )
             # Each iteration refers to the previous vector once (through the contributions) and
-            # joins them onto the fixed vertex list, so the plan of a block grows linearly; the
-            # vertex list keeps x partitioned like the edges.
-            x = v.join(contrib, v["vertex"] == contrib["dst"], "left").select(
+            # joins them onto the fixed vertex list, so the plan of a block grows linearly.
+            x = v.join(contrib.hint("shuffle_hash"), v["vertex"] == contrib["dst"], "left").select(
                 "vertex", (F.lit(1.0) + F.coalesce("s", F.lit(0.0))).alias("x"))
         x = x.checkpoint(eager=True)
         previous = start.select("vertex", F.col("x").alias("old"))

@@ -40,3 +40,21 @@ def test_nearest_places_deal_centres_by_their_number(spark, monkeypatch):
     assert places.nearest_places(table).count() == 500
     dealt = [int(n) for p in plans for n in re.findall(r"hashpartitioning\(a#.*, (\d+)\), REPARTITION_BY_NUM", p)]
     assert dealt and dealt[0] == 20
+
+
+def test_pagerank_does_not_sort_edges_again(spark, monkeypatch):
+    edges = spark.createDataFrame([(i, (i * 7 + 3) % 20) for i in range(20)] + [(i, i // 2) for i in range(20)], "src long, dst long")
+    plans, checkpoint = [], type(edges).checkpoint
+
+    def recorded(df, *args, **kwargs):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(df, *args, **kwargs)
+
+    monkeypatch.setattr(type(edges), "checkpoint", recorded)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert abs(sum(r.rank for r in iterative.pagerank(edges).collect()) - 1) < 1e-9
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert len(plans) > 2 and not any(re.search(r"Sort \[src#", p) for p in plans)
