@@ -1,15 +1,15 @@
 """A word-level BPE tokenizer compiled into a transducer that emits token counts.
 
-The transducer reads a text character by character. Lower-casing, splitting into words and merging are all in
-its transitions, and each transition carries the number of tokens by which the count changes.
-
 What makes merging finite-state: a sequence of tokens is what BPE gives for a text exactly if every two
 neighbours stay apart when they are encoded together. So the encoding of a text ends in the one token that gets along
-with the last token before it, and a state only has to remember, for every place where a token may still be under way,
-the last token before that place and the count up to it. Reading one more character can join tokens,
-so a transition may also lower the count.
+with the last token before it. A state stands for the last token so far. A transition leads to a next token that stays
+apart from it, and adds one to the count.
+
+Which tokens may end at a symbol is told by an automaton over the symbols of all tokens (Aho and Corasick, "Efficient String
+Matching", 1975). The transducer reads a word symbol by symbol and keeps the state and the count at every place, because a later, longer
+token may begin there.
 
-Only states that texts lead to are compiled. The tokenizer's library is asked about single characters alone.
+Transitions between tokens are compiled when texts first ask for them. The tokenizer's library is asked about single characters alone.
 White space always leads back to the start, so the transitions of a whole word compose into one, which is kept too.
 """
 
@@ -18,18 +18,22 @@ from __future__ import annotations
 import json
 import re
 import unicodedata
+from collections.abc import Callable
 from itertools import pairwise
 
 from tokenizers import Tokenizer
 
-MAX_TRANSITIONS = 200_000  # compiled transitions that a task keeps; beyond, it starts compiling anew
+MAX_TRANSITIONS = 400_000  # compiled transitions that a task keeps; beyond, it starts compiling anew
 MAX_WORDS = 400_000  # the same for composed transitions
-MAX_WORD_CHARS = 64  # longer words are read character by character each time
+MAX_WORD_CHARS = 64  # longer words are read symbol by symbol each time
 WORD_END = "</w>"
+LAST = 0x10000  # added to the code of a symbol that ends a word
 # How the tokenizer splits texts into words: contractions, runs of letters, single digits, runs of marks.
 CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
 WORD_PATTERN = "|".join(CONTRACTIONS) + r"|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-SPACE, LETTER, DIGIT, MARK, QUOTE = range(5)
+SPACE, LETTER, DIGIT, MARK = " a0!"
+# The same for texts in which these four stand for all characters of their kinds outside ASCII.
+WORDS = re.compile("|".join(CONTRACTIONS) + r"|[a-z]+|[0-9]|[^ a-z0-9]+")
 NEVER = float("inf")
 # The separators U+001C to U+001F are white space to Python's str.split, but text to tokenizers.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
@@ -41,15 +45,21 @@ def words_of(text: str) -> list[str]:
     return GAP.split(text) if any(c in text for c in SEPARATORS) else text.split()
 
 
-class Merges:
-    """Which tokens, given by their ids, stay apart when they stand side by side."""
+class Transitions(dict):
+    """Whether a token may follow another: by ``number of the first * size + number of the second``, compiled when first asked for."""
 
     def __init__(self, merges: list[tuple[str, str]], ids: dict[str, int]):
-        self._size = len(ids)
-        self._rank = {ids[left] * self._size + ids[right]: rank for rank, (left, right) in enumerate(merges)}
+        super().__init__()
+        self.size = len(ids)
+        self._rank = {ids[left] * self.size + ids[right]: rank for rank, (left, right) in enumerate(merges)}
         self._parts = {ids[left + right]: (ids[left], ids[right], rank) for rank, (left, right) in enumerate(merges)}
         self._edges: tuple[dict, dict] = {}, {}
 
+    def __missing__(self, pair: int) -> bool:
+        left, right = divmod(pair, self.size)
+        follows = self[pair] = left == self.size or self._apart(left, right)  # any token may come first
+        return follows
+
     def _edge(self, token: int, side: int) -> list[tuple[int, float, float]]:
         """The symbols at the left (0) or right (1) edge of ``token`` while it is put together.
 
@@ -64,11 +74,11 @@ class Merges:
             edges[token] = [*lives, (symbol, -1, gone)]
         return edges[token]
 
-    def apart(self, left: int, right: int) -> bool:
+    def _apart(self, left: int, right: int) -> bool:
         """Whether no merge joins the end of ``left`` to the start of ``right``. Of equal merges, the left one comes first."""
         starts = self._edge(right, 0)
         for a, a_born, a_gone in self._edge(left, 1):
-            row = a * self._size
+            row = a * self.size
             for b, b_born, b_gone in starts:
                 rank = self._rank.get(row + b)
                 if rank is not None and rank < a_gone and rank <= b_gone and a_born <= b_gone and b_born < a_gone:
@@ -76,32 +86,70 @@ class Merges:
         return True
 
 
-class State(dict):
-    """Transitions by character: ``(next state, change of the count)``, compiled when first taken."""
+class Node(dict):
+    """A beginning of tokens: its children by symbol. Other symbols lead on from its longest proper end that begins tokens too."""
+
+    __slots__ = ("ends", "shorter")
+
+    def __init__(self):
+        super().__init__()
+        self.ends: tuple[tuple[int, int], ...] = ()  # the tokens that end here and where they begin, counted back; longest first
+        self.shorter: Node | None = None
+
+    def __missing__(self, symbol: str) -> Node:
+        return self if self.shorter is None else self.shorter[symbol]
+
 
-    __slots__ = ("_key", "_transducer")
+def automaton(ids: dict[str, int]) -> Node:
+    """The root of the automaton that finds all tokens in a sequence of symbols."""
+    root = Node()
+    for token, number in ids.items():
+        symbols = last_marked(token.removesuffix(WORD_END)) if token.endswith(WORD_END) and token != WORD_END else token
+        node = root
+        for symbol in symbols:
+            if symbol not in node:
+                node[symbol] = Node()
+            node = node[symbol]
+        node.ends = ((number, -len(symbols)),)
+    level = [root]
+    while level:
+        for node in level:
+            for symbol, child in node.items():
+                child.shorter = root if node is root else node.shorter[symbol]
+                child.ends += child.shorter.ends
+        level = [child for node in level for child in node.values()]
+    return root
+
+
+def last_marked(symbols: str) -> str:
+    """``symbols`` of a whole word: the last one merges differently."""
+    return symbols[:-1] + chr(ord(symbols[-1]) + LAST)
+
+
+class Kept(dict):
+    """Results of ``compute`` by text; those of long texts are not kept."""
 
-    def __init__(self, transducer: CountTransducer, key: tuple):
+    def __init__(self, compute: Callable[[str], int]):
         super().__init__()
-        self._transducer, self._key = transducer, key
+        self._compute = compute
 
-    def __missing__(self, char: str) -> tuple[State, int]:
-        taken = self[char] = self._transducer.transition(self._key, char)
-        return taken
+    def __missing__(self, text: str) -> int:
+        result = self._compute(text)
+        if len(text) <= MAX_WORD_CHARS:
+            self[text] = result
+        return result
 
 
-class Words(dict):
-    """Composed transitions: the tokens of each word, from the start state back to it."""
+class Characters(dict):
+    """A table for ``str.translate`` that asks ``compute`` about each new character."""
 
-    def __init__(self, transducer: CountTransducer):
+    def __init__(self, compute: Callable[[str], str]):
         super().__init__()
-        self._transducer = transducer
+        self._compute = compute
 
-    def __missing__(self, word: str) -> int:
-        tokens = self._transducer.read_word(word)
-        if len(word) <= MAX_WORD_CHARS:
-            self[word] = tokens
-        return tokens
+    def __missing__(self, code: int) -> str:
+        result = self[code] = self._compute(chr(code))
+        return result
 
 
 class CountTransducer:
@@ -114,128 +162,57 @@ class CountTransducer:
         if model.get("end_of_word_suffix") != WORD_END or WORD_PATTERN not in json.dumps(spec["pre_tokenizer"]).replace("\\\\", "\\"):
             raise ValueError(f"{tokenizer_path} is not a BPE tokenizer with word ends and the known word pattern")
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
-        self._apart = Merges(merges, model["vocab"]).apart
-        # The trie of tokens: for each node, its children by symbol and the token that ends there.
-        self._nodes: list[dict[str, int]] = [{}]
-        self._ends: list[int | None] = [None]
-        for token, number in model["vocab"].items():
-            self._add(token, number)
-        self._start = ((0, None, 0),)
+        self._follows = Transitions(merges, model["vocab"])
+        self._root = automaton(model["vocab"])
         self._library = Tokenizer.from_file(tokenizer_path)
         added = [t["content"] for t in spec["added_tokens"]]
         self._special = re.compile("|".join(map(re.escape, sorted(added, key=len, reverse=True))) or r"(?!)")
         self._special_chars = set("".join(added))
-        self._forms: dict[str, list[tuple[str, int, list[str]]]] = {}
-        self._words = Words(self)
-        self._forget()
-
-    def _add(self, token: str, number: int) -> None:
-        ends_word = token.endswith(WORD_END) and token != WORD_END
-        symbols = list(token.removesuffix(WORD_END)) if ends_word else list(token)
-        if ends_word:
-            symbols[-1] += WORD_END
-        at = 0
-        for symbol in symbols:
-            if symbol not in self._nodes[at]:
-                self._nodes[at][symbol] = len(self._nodes)
-                self._nodes.append({})
-                self._ends.append(None)
-            at = self._nodes[at][symbol]
-        self._ends[at] = number
-
-    def _forget(self) -> None:
-        self._states: dict[tuple, State] = {}
-        self._word_ends: dict[tuple, int] = {}
-        self._transitions = 0
-        self._initial = self._state((SPACE, "", self._start))
-
-    def _state(self, key: tuple) -> State:
-        if key not in self._states:
-            self._states[key] = State(self, key)
-        return self._states[key]
-
-    def forms(self, char: str) -> list[tuple[str, int, list[str]]]:
-        """What the tokenizer makes of one character: normalised characters, their kinds and byte symbols."""
-        if char not in self._forms:
-            split = self._library.pre_tokenizer.pre_tokenize_str
-            forms = []
-            for c in self._library.normalizer.normalize_str(char):
-                pieces = split(c)
-                kind = SPACE if not pieces else LETTER if len(split("a" + c)) == 1 else MARK if len(split("!" + c)) == 1 else DIGIT
-                forms.append((c, kind, list(pieces[0][0]) if pieces else []))
-            self._forms[char] = forms
-        return self._forms[char]
-
-    def transition(self, key: tuple, char: str) -> tuple[State, int]:
-        """Where ``char`` leads from the state ``key``, and by how much the count changes."""
-        self._transitions += 1
-        change = 0
-        for c, _, _ in self.forms(char):
-            key, n = self._read(key, c)
-            change += n
-        return self._state(key), change
-
-    def _read(self, key: tuple, char: str) -> tuple[tuple, int]:
-        """A state is the kind of the word under way, its characters not yet merged, and the places where tokens may go on.
-
-        The last character waits because the one that ends a word merges differently.
-        """
-        kind, waiting, places = key
-        if kind == QUOTE:
-            begun = waiting + char
-            if begun in CONTRACTIONS:
-                return (SPACE, "", self._start), self._merge(self._start, begun, ends=True)[1]
-            if any(c.startswith(begun) for c in CONTRACTIONS):
-                return (QUOTE, begun, places), 0
-            key, change = (MARK, waiting[0], places), 0
-            for c in begun[1:]:
-                key, n = self._read(key, c)
-                change += n
-            return key, change
-        new = self.forms(char)[0][1]
-        if new == kind and kind in (LETTER, MARK):
-            places, change = self._merge(places, waiting)
-            return (kind, char, places), change
-        if key not in self._word_ends:
-            self._word_ends[key] = self._merge(places, waiting, ends=True)[1] if waiting else 0
-        change = self._word_ends[key]
-        return (QUOTE if char == "'" else new, "" if new == SPACE else char, self._start), change
-
-    def _merge(self, places: tuple, chars: str, ends: bool = False) -> tuple[tuple, int]:
-        """The places after merging ``chars``, and the change of the count.
-
-        A place is a trie node, the last token before the place, and the count there relative to the present one.
-        """
-        symbols = [s for c in chars for s in self.forms(c)[0][2]]
-        if ends:
-            symbols[-1] += WORD_END
-        nodes, change = self._nodes, 0
-        for symbol in symbols:
-            reached, token, now = [], None, 0
-            for node, last, count in places:
-                at = nodes[node].get(symbol)
-                if at is None:
-                    continue
-                if token is None and (end := self._ends[at]) is not None and (last is None or self._apart(last, end)):
-                    token, now = end, count + 1
-                if nodes[at]:
-                    reached.append((at, last, count))
-            places = (*[(at, last, count - now) for at, last, count in reached], (0, token, 0))
-            change += now
-        return places, change
+        split = self._library.pre_tokenizer.pre_tokenize_str
+        self._normal = Characters(self._library.normalizer.normalize_str)
+        self._kinds = Characters(self._kind)
+        self._symbols = Characters(lambda char: "".join(piece for piece, _ in split(char)))
+        self._words = Kept(self.read_word)
+        self._parts = Kept(self._read)
+
+    def _kind(self, char: str) -> str:
+        """ASCII letters and digits, which contractions and words are told by, stand for themselves."""
+        split = self._library.pre_tokenizer.pre_tokenize_str
+        if not split(char):
+            return SPACE
+        if char.isascii():
+            return char
+        return LETTER if len(split("a" + char)) == 1 else MARK if len(split("!" + char)) == 1 else DIGIT
+
+    def _read(self, part: str) -> int:
+        """Tokens of one word as the tokenizer splits them, read symbol by symbol."""
+        follows, size = self._follows, self._follows.size
+        node, states, counts = self._root, [size * size], [0]
+        for symbol in last_marked(part.translate(self._symbols)):
+            node = node[symbol]
+            for token, begin in node.ends:
+                if follows[states[begin] + token]:
+                    states.append(token * size)
+                    counts.append(counts[begin] + 1)
+                    break
+            else:  # a symbol that the tokenizer does not know
+                states.append(size * size)
+                counts.append(counts[-1])
+        return counts[-1]
 
     def read_word(self, word: str) -> int:
-        """Tokens of a text without white space, read character by character."""
-        if self._transitions > MAX_TRANSITIONS:
-            self._forget()
+        """Tokens of a text without white space."""
+        if len(self._follows) > MAX_TRANSITIONS:
+            self._follows.clear()
+        if len(self._parts) > MAX_WORDS:
+            self._parts.clear()
         word, total = self._special.subn("\n", word)
         if not word.isascii():
             word = unicodedata.normalize("NFC", word)
-        state = self._initial
-        for char in word:
-            state, change = state[char]
-            total += change
-        return total + state["\n"][1]
+        word = word.translate(self._normal)
+        kinds = word.translate(self._kinds)
+        parts = WORDS.findall(word) if kinds == word else [word[p.start():p.end()] for p in WORDS.finditer(kinds)]
+        return total + sum(map(self._parts.__getitem__, parts))
 
     def count(self, text: str) -> int:
         """Tokens of a whole text."""
@@ -247,8 +224,10 @@ class CountTransducer:
         """Whether a word always ends between two characters, whatever stands before and after them."""
         if right in self._special_chars or unicodedata.category(right)[0] == "M":
             return False
-        before, after = self.forms(left)[-1][1], self.forms(right)[0][1]
-        return before in (SPACE, DIGIT) or after in (SPACE, DIGIT) or (before == LETTER and after == MARK)
+        before, after = left.translate(self._normal)[-1].translate(self._kinds), right.translate(self._normal)[0].translate(self._kinds)
+        if before == SPACE or after == SPACE or before.isdigit() or after.isdigit():
+            return True
+        return before.isalpha() and not after.isalpha()
 
     def first_break(self, text: str) -> int | None:
         """The first place in ``text`` where a word always ends."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from cProfile import Profile
 from functools import partial
 
 import pytest
@@ -71,6 +72,18 @@ def test_transducer_counts_as_the_tokenizer_does(transducer, tokenizer_dir, monk
     assert [transducer.count(t) for t in texts] == [len(e) for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
 
 
+def test_new_words_compare_no_tokens_again(tokenizer_dir):
+    rng = random.Random(11)
+    syllables = ("th", "er", "in", "ou", "ble", "tion", "a", "st")  # the words are made up
+    words = list({"".join(rng.choices(syllables, k=6)) for _ in range(8_000)})
+    fresh = CountTransducer(f"{tokenizer_dir}/word_bpe_49k.json")
+    fresh.count(" ".join(words[:4_000]))
+    profile = Profile()
+    profile.runcall(fresh.count, " ".join(words[4_000:]))
+    compared = sum(e.callcount for e in profile.getstats() if getattr(e.code, "co_name", "") == "_edge")
+    assert compared < len(words[4_000:]) / 2
+
+
 def test_other_kinds_of_tokenizers_are_refused(tokenizer_dir):
     with pytest.raises(ValueError, match="word ends"):
         CountTransducer(f"{tokenizer_dir}/byte_bpe_50k.json")
