@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import random
+import re
+from math import ceil
 
+from tessera.operators import passages as operator
 from tessera.operators.passages import LEAST, repeated_passages
+from tessera.session import hand_over
 
 COLUMNS = "line_id bigint, book string, line_no int, line string"
 
@@ -50,8 +54,8 @@ def as_lines(book, tokens, rng, first_id):
     return rows
 
 
-def test_random_books_that_quote_each_other(spark):
-    rng, rows = random.Random(5), []
+def quoting_books(seed):
+    rng, rows = random.Random(seed), []
     quotes = [[rng.choice("abc") for _ in range(n)] for n in (7, 13, 36)]
     for b in range(5):
         tokens = []
@@ -60,11 +64,34 @@ def test_random_books_that_quote_each_other(spark):
             start = rng.randrange(len(quote) // 2)
             tokens += quote[start:start + rng.randint(5, 36)] + [rng.choice("abcdé") for _ in range(rng.randint(0, 9))]
         rows += as_lines(f"book {b}", tokens, rng, 1000 * b)
+    return rows
+
+
+def test_random_books_that_quote_each_other(spark):
+    rows = quoting_books(5)
     expected = brute_force(rows)
     assert len({n for _, _, _, n, _ in expected}) > 5
     assert passages(spark, rows) == expected
 
 
+def test_tokens_are_dealt_by_their_number(spark, monkeypatch):
+    plans = {}
+
+    def recorded(df, name):
+        plans.setdefault(name, df._jdf.queryExecution().executedPlan().toString())
+        return hand_over(df, name)
+
+    monkeypatch.setattr(operator, "hand_over", recorded)
+    monkeypatch.setattr(operator, "BLOCK", 7)
+    monkeypatch.setattr(operator, "ROWS_A_TASK", 30, raising=False)
+    rows = quoting_books(6) + [(9000, "long line", 1, "x y " + " ".join("abcabacb" * 4)), (9001, "long line", 2, "a b c")]
+    assert passages(spark, rows) == brute_force(rows)
+    tasks = ceil(sum(len((line or "").split()) for *_, line in rows) / 30)
+    assert tasks > 8
+    dealt = re.findall(r"hashpartitioning\((\w+)#.*, (\d+)\), REPARTITION_BY_NUM", plans["shared-names"])
+    assert {("book", str(tasks)), ("name", str(tasks))} <= set(dealt)
+
+
 def test_copies_repeats_in_one_book_and_runs_across_books(spark):
     words = "one two three four five six seven eight"
     rows = [(1, "a", 1, words), (2, "b", 1, words), (3, "c", 1, words + " nine"), (4, "d", 1, "x y z u v w x y z u v w"),
