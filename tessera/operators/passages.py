repeated_passages: move lines between tasks as text, not as lists of tokens

Symptom: repeated_passages shuffled about twenty times the size of its input.
Evidence: each line crosses the network four times, as a list of tokens that needs eight bytes and padding for every token; on 400,000 lines that was 260 of 347 MB.
Fix: lines are sent and stored as text with single spaces between the tokens, together with their number, and are split where the tokens are compared.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 738 -> 752 s, shuffle 3.61 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.23 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 2874 -> 2710 s, shuffle 21.21 -> 13.28 GB, spill 0.00 -> 0.00 GB, read 6.15 -> 7.32 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 671 -> 336 MB; with hot keys, at 1 GB of input CPU 735 -> 755 s, shuffle 3.61 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.23 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -42,12 +42,15 @@ def _spread(table: DataFrame, rows: int, *keys: str) -> DataFrame:
 
 
 def numbered_lines(lines: DataFrame, n_tokens: int) -> DataFrame:
-    """``(book, line_no, tokens, at)``: lines with tokens; ``at`` numbers their first tokens through all ``n_tokens`` of all books."""
-    tasks, order = _tasks(lines, n_tokens), ["book", "line_no", "line_id"]
-    tokens = lines.select(*order, whitespace_tokens(F.col("line")).alias("tokens")).where(F.size("tokens") > 0)
-    ordered = tokens.repartitionByRange(tasks, *order).sortWithinPartitions(*order).withColumn("row", F.monotonically_increasing_id())
+    """``(book, line_no, text, n, at)``: lines with tokens; ``at`` numbers their first tokens through all ``n_tokens`` of all books.
+
+    ``text`` has the ``n`` tokens of the line with single spaces between them, which takes far less room than a list.
+    """
+    tasks, order, tokens = _tasks(lines, n_tokens), ["book", "line_no", "line_id"], whitespace_tokens(F.col("line"))
+    texts = lines.select(*order, F.concat_ws(" ", tokens).alias("text"), F.size(tokens).cast("bigint").alias("n")).where("n > 0")
+    ordered = texts.repartitionByRange(tasks, *order).sortWithinPartitions(*order).withColumn("row", F.monotonically_increasing_id())
     # Row numbers ascend through all tasks, and those of two tasks are never in one block.
-    ordered = hand_over(ordered, "ordered-lines").withColumn("block", F.floor(F.col("row") / BLOCK)).withColumn("n", F.size("tokens").cast("bigint"))
+    ordered = hand_over(ordered, "ordered-lines").withColumn("block", F.floor(F.col("row") / BLOCK))
 
     def before(window):
         return F.coalesce(F.sum("n").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
@@ -55,20 +58,20 @@ def numbered_lines(lines: DataFrame, n_tokens: int) -> DataFrame:
     blocks = ordered.groupBy("block").agg(F.sum("n").alias("n")).select("block", before(Window.orderBy("block")).alias("offset"))
     within = ordered.repartition(tasks, "block").withColumn("within", before(Window.partitionBy("block").orderBy("row")))
     # One row per block of lines.
-    return within.join(F.broadcast(blocks), "block").select("book", "line_no", "tokens", (F.col("offset") + F.col("within")).alias("at"))
+    return within.join(F.broadcast(blocks), "block").select("book", "line_no", "text", "n", (F.col("offset") + F.col("within")).alias("at"))
 
 
 def _names(lines: DataFrame, n_tokens: int) -> DataFrame:
     """``(at, book, line_no, name)`` of every ``LEAST`` consecutive tokens of a book."""
     more = LEAST - 1  # tokens after the end of a line that stretches beginning in it may need
     # A line belongs to the block of its last token. Its first tokens also go to the blocks of lines that end shortly before it.
-    home = F.floor((F.col("at") + F.size("tokens") - 1) / BLOCK)
+    home = F.floor((F.col("at") + F.col("n") - 1) / BLOCK)
     near = F.array_distinct(F.array(home, F.floor((F.col("at") - 1) / BLOCK), F.floor((F.col("at") - more) / BLOCK)))
     dealt = lines.withColumn("home", home).withColumn("block", F.explode(near)).select(
-        "book", "line_no", "at", "block", F.slice("tokens", 1, more).alias("head"), F.when(F.col("block") == F.col("home"), F.col("tokens")).alias("tokens"))
+        "book", "line_no", "at", "n", "block", F.substring_index("text", " ", more).alias("head"), F.when(F.col("block") == F.col("home"), F.col("text")).alias("text"))
     after = F.collect_list("head").over(Window.partitionBy("book", "block").orderBy("at").rowsBetween(1, more))
-    whole = dealt.repartition(_tasks(lines, n_tokens), "book", "block").withColumn("after", after).where("tokens IS NOT NULL").select(
-        "book", "line_no", "at", F.concat("tokens", F.slice(F.flatten("after"), 1, more)).alias("tokens")).where(F.size("tokens") >= LEAST)
+    whole = dealt.repartition(_tasks(lines, n_tokens), "book", "block").withColumn("after", after).where("text IS NOT NULL").select(
+        "book", "line_no", "at", F.slice(F.split(F.concat_ws(" ", "text", "after"), " "), 1, F.col("n").cast("int") + more).alias("tokens")).where(F.size("tokens") >= LEAST)
     # Side by side, copies of the tokens that begin one token later each give the stretches.
     shifted = [F.slice("tokens", F.lit(i + 1), F.size("tokens") - more).alias(f"w{i}") for i in range(LEAST)]
     stretches = whole.select("book", "line_no", "at", F.posexplode(F.arrays_zip(*shifted)).alias("i", "stretch"))
@@ -147,7 +150,7 @@ def repeated_passages(lines: DataFrame) -> DataFrame:
     n_tokens = lines.agg(F.sum(F.size(whitespace_tokens(F.col("line"))).cast("bigint"))).first()[0] or 0
     numbered = hand_over(numbered_lines(lines, n_tokens), "numbered-lines")
     books = hand_over(numbered.groupBy("book").agg(F.min("at").alias("start")), "book-starts")
-    by_number = numbered.join(books, "book").select(F.col("start").alias("book"), "line_no", "tokens", "at")
+    by_number = numbered.join(books, "book").select(F.col("start").alias("book"), "line_no", "text", "n", "at")
     names = _shared(_names(by_number, n_tokens), n_tokens)
     runs = hand_over(longest_runs(names), "runs")
     # A run is part of a longer one exactly if the run one token earlier ends at the same token.

@@ -99,5 +99,20 @@ def test_copies_repeats_in_one_book_and_runs_across_books(spark):
     assert passages(spark, rows) == {("a", 1, 1, 8, "b"), ("b", 1, 1, 8, "a"), ("c", 1, 1, 8, "a")}
 
 
+def test_lines_travel_as_text(spark, monkeypatch):
+    kinds = {}
+
+    def recorded(df, name):
+        kinds.setdefault(name, dict(df.dtypes))
+        return hand_over(df, name)
+
+    monkeypatch.setattr(operator, "hand_over", recorded)
+    # A vertical tab and a no-break space belong to tokens; the second line of each book adds the last two tokens.
+    rows = [(1, "a", 1, "\tone  two\x0b2 three\u00a03\ffour "), (2, "a", 2, "five\r six"), (3, "a", 3, " \t"), (3, "a", 3, None),
+            (4, "b", 1, "x one two\x0b2 three\u00a03 four"), (5, "b", 1, ""), (6, "b", 2, "five six")]
+    assert passages(spark, rows) == {("a", 1, 1, 6, "b"), ("b", 2, 1, 6, "a")}
+    assert not [c for name in ("ordered-lines", "numbered-lines") for c, kind in kinds[name].items() if kind.startswith("array")]
+
+
 def test_no_lines(spark):
     assert passages(spark, []) == set()
