text_report_files: read and parse each input once

Symptom: the reports read the books three times, and the packet trace and the citations twice, parsing every line anew each time.
Evidence: on 3.3 million input lines, 11.0 million rows were read from files, 3.3 million of them to write the input texts; the scans took most of the CPU time.
Fix: the books are reduced in one pass to counted groups of words, on which all three word counts run; parsed packets and citations are kept on the executors' disks while two steps need them.
Effect: at 1 GB of input CPU 774 -> 656 s, shuffle 1.01 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 5.18 -> 4.18 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 239 -> 239 MB; at 6 GB of input CPU 3268 -> 2413 s, shuffle 6.88 -> 6.86 GB, spill 0.00 -> 0.00 GB, read 30.94 -> 25.02 GB, longest task 28 -> 16 s, peak JVM execution memory of a task 688 -> 688 MB; with hot keys, at 1 GB of input CPU 814 -> 687 s, shuffle 0.99 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 5.32 -> 4.30 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -70,6 +70,15 @@ def script_word_tokens(line: Column) -> Column:
     return F.filter(F.split(line, SCRIPT_DELIMITERS + "+"), lambda t: t.rlike(r"\A[A-Za-z0-9_]+\z"))
 
 
+def word_groups(line: Column) -> Column:
+    """A line cut at every single space between two words.
+
+    Words with other white space around them stay together, so each tokenizer of whole lines finds
+    the same tokens in the groups as in the line, empty ones included.
+    """
+    return F.split(line, r"(?<=\S) (?=\S)")
+
+
 def sentence_pieces(line: Column) -> Column:
     """The maximal non-empty runs of characters other than '.', '?' and '!', left to right."""
     return _non_empty(F.split(line, SENTENCE_ENDS + "+"))

@@ -27,14 +27,26 @@ def tokens(lines: DataFrame, mode: str = "whitespace", line_col: str = "line") -
     return lines.select(F.explode(TOKENIZERS[mode](F.col(line_col))).alias("word"))
 
 
-def word_counts(lines: DataFrame, mode: str = "whitespace", line_col: str = "line") -> DataFrame:
-    """``(word, n)``: occurrences of every distinct token."""
-    return tokens(lines, mode, line_col).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+def word_group_counts(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """``(line, n)``: distinct groups of words and how often they occur, to be counted instead of the lines.
+
+    Where a text is counted under several tokenizers, they can share one pass over it this way: they give the same
+    tokens for the groups, of which there are about as many as different words.
+    """
+    return lines.select(F.explode(tok.word_groups(F.col(line_col))).alias("line")).groupBy("line").agg(F.count(F.lit(1)).alias("n"))
+
+
+def word_counts(lines: DataFrame, mode: str = "whitespace", line_col: str = "line", count_col: str | None = None) -> DataFrame:
+    """``(word, n)``: occurrences of every distinct token; each line counts ``count_col`` times, if given."""
+    if count_col is None:
+        return tokens(lines, mode, line_col).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    words = lines.select(F.explode(TOKENIZERS[mode](F.col(line_col))).alias("word"), F.col(count_col).alias("n"))
+    return words.groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def ranked_word_counts(lines: DataFrame, mode: str, line_col: str = "line") -> DataFrame:
+def ranked_word_counts(lines: DataFrame, mode: str, line_col: str = "line", count_col: str | None = None) -> DataFrame:
     """``(pos, n, word)`` ordered by count descending, then word by bytes."""
-    counts = word_counts(lines, mode, line_col)
+    counts = word_counts(lines, mode, line_col, count_col)
     return with_positions(counts, [F.desc("n"), F.asc("word")]).select("pos", "n", "word")
 
 

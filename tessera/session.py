@@ -6,7 +6,10 @@ import logging
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
@@ -79,3 +82,16 @@ def hand_over(df: DataFrame, name: str) -> DataFrame:
     df.write.parquet(path)
     delete_at_exit(spark, path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def kept_on_disk(df: DataFrame) -> Iterator[DataFrame]:
+    """Inside the ``with`` block, ``df`` is computed once, for several steps that read all of it.
+
+    Its parts stay on the disks of the executors that computed them; those of a lost executor are computed again.
+    """
+    df.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield df
+    finally:
+        df.unpersist()

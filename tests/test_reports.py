@@ -33,6 +33,26 @@ def test_reports_from_text_lines(spark, scratch_dir):
     }
 
 
+def test_each_input_is_read_once(spark, scratch_dir):
+    texts = {
+        "books": ["b a b", "", "c*"], "trace": ["t1 1 10.0.0.1.5 > 10.0.0.2.80: tcp x", "t2 2 10.0.0.1.6 > 10.0.0.3.80: tcp"],
+        "verdicts": ["1 Blocked", "2 Allowed"], "citations": ["1\t2", "2 3", "5"], "repos": ["a/b,C,,,,,,,,,,,7,", "c/d,,,,,,,,,,,,9,"],
+    }
+    read = {name: spark.sparkContext.accumulator(0) for name in texts}
+
+    def counted(name):
+        seen = read[name]
+
+        def row(line):
+            seen.add(1)
+            return (line,)
+
+        return spark.createDataFrame(spark.sparkContext.parallelize(texts[name], 2).map(row), "line string")
+
+    reports.write_reports(*map(counted, texts), os.path.join(scratch_dir, "out"))
+    assert {name: seen.value for name, seen in read.items()} == {name: len(lines) for name, lines in texts.items()}
+
+
 def test_reports_from_files(spark, scratch_dir):
     files = {
         "sort_records": b"b\tx\na\ty\nb\n", "census_tracts": b"AA\t1\t\t\t5\nBB\t2\t\t\t3000000000\nBB\t3\t\t\t1\n",

@@ -63,3 +63,13 @@ def test_tokenizers_match_plain_python_rules(spark, lines):
         assert got == sorted(t for line in lines for t in rule(line)), mode
     got = sorted((r.line_id, r.sentence_no, r.tokens) for r in ops.sentence_tokens(df).collect())
     assert got == sorted((i, no, toks) for i, line in enumerate(lines) for no, toks in rule_sentences(line))
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.text(alphabet=ALPHABET, max_size=12)), min_size=20, max_size=60))
+def test_word_groups_have_the_tokens_of_their_lines(spark, lines):
+    table = spark.createDataFrame([(line,) for line in ["", " ", " a", "a b  c", "\t a\x0b b ", *lines]], "line string")
+    groups = ops.word_group_counts(table)
+    for mode in ops.TOKENIZERS:
+        expected = {tuple(r) for r in ops.word_counts(table, mode).collect()}
+        assert {tuple(r) for r in ops.word_counts(groups, mode, count_col="n").collect()} == expected, mode
